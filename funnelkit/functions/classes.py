@@ -29,10 +29,10 @@ def product_class(name, patterns) -> Column:
 
 def normalize_key(c) -> Column:
     """Collapse runs of Unicode white space (no-break space included), trim, upper-case."""
-    spaced = F.regexp_replace(_col(c), r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]+", " ")
+    spaced = F.regexp_replace(_col(c), r"\p{IsWhite_Space}+", " ")
     return F.upper(F.trim(spaced))
 
 
 def strip_key(c) -> Column:
     """Trim white space (no-break space included) from both ends and upper-case."""
-    return F.upper(F.regexp_replace(_col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.upper(F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))

@@ -7,17 +7,30 @@ event_date in the order table (the last complete day of the snapshot).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import ReportClock, as_date
+from funnelkit.operators import approx, audits, history, merge
+from funnelkit.operators import orders as order_ops
+from funnelkit.operators.funnel import (
+    dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
+)
 from funnelkit.operators.levels import gated_levels, headline_metrics, region_total
+from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
+from funnelkit.plans.checks import consistency_checks
 from funnelkit.plans.reports import (
     area_report, branch_report, event_date_range, latest_event_day, multi_region_area_reports,
     report_backfill,
 )
-from funnelkit.sources.tables import Tables
-from funnelkit.spec import DEFAULT_SPEC, ReportSpec
+from funnelkit.sources import sinks
+from funnelkit.sources.storage import job_dir
+from funnelkit.sources.tables import ORDER_DETAIL, Tables, check_schema, table_path
+from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 
 
 def resolve_day(t: Tables, day=None):
@@ -45,7 +58,6 @@ def gated_levels_job(spark: SparkSession, root: str, day=None, spec: ReportSpec
 
 
 def _total(gated: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
     return region_total(gated.where(F.col("level") == "branch"))
 
 
@@ -106,3 +118,243 @@ def report_backfill_frame(spark: SparkSession, root: str, first=None, last=None,
         lo, hi = event_date_range(t.orders)
         first, last = first or lo, last or hi
     return report_backfill(t.orders, t.territory, t.targets, first, last, spec)
+
+
+
+# ---- scope, counts and lookups ------------------------------------------------------------
+
+def in_scope_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return order_ops.in_scope_orders(Tables(spark, root).orders, spec)
+
+
+def orders_on_day_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    return order_ops.orders_on_day(t.orders, resolve_day(t, day), spec).select(
+        "order_id", "service_id", "sto_co", "region", "order_type", "io_ts", "last_update")
+
+
+def product_classes_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return order_ops.product_classes(Tables(spark, root).orders, spec.alt_patterns)
+
+
+def territory_sites_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return dimension_sites(Tables(spark, root).territory, spec.dimension_region)
+
+
+def site_milestone_counts_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    scope = scope_filter(t.orders, spec.scope_regions, spec.order_type)
+    return milestone_counts(scope, resolve_day(t, day), spec.alt_patterns)
+
+
+def idle_sites_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    scope = scope_filter(t.orders, spec.scope_regions, spec.order_type)
+    return idle_sites(t.territory, scope.select("sto_co"), spec.dimension_region)
+
+
+def site_counts_zero_filled_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    return site_counts_zero_filled(t.orders, t.territory, resolve_day(t, day), spec)
+
+
+def site_target_lookup_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    clock = ReportClock.for_day(resolve_day(t, day), spec)
+    return site_target_lookup(t.territory, t.targets, clock.period, clock.day_type)
+
+
+def site_volume_rank_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Site groups ranked by all-time scope orders; the window runs on one row per group."""
+    scope = scope_filter(Tables(spark, root).orders, spec.scope_regions, spec.order_type)
+    sizes = scope.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("n_orders"))
+    return sizes.withColumn("rnk", F.rank().over(Window.partitionBy().orderBy(F.col("n_orders").desc())))
+
+
+def latest_order_per_service_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.latest_order_per_service(Tables(spark, root).orders)
+
+
+def order_duration_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_ops.order_duration_hours(Tables(spark, root).orders)
+
+
+# ---- audits and loads ---------------------------------------------------------------------
+
+def fact_dimension_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.fact_dimension_mismatch(t.orders, t.territory)
+
+
+def key_variant_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return audits.key_variant_audit(Tables(spark, root).orders)
+
+
+def target_coverage_gaps_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    clock = ReportClock.for_day(resolve_day(t, day), spec)
+    return audits.target_coverage_gaps(t.territory, t.targets, spec.dimension_region, clock.period, clock.day_type)
+
+
+def change_tie_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return audits.change_tie_audit(Tables(spark, root).changes)
+
+
+def milestone_event_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.milestone_event_reconcile(t.orders, t.milestones)
+
+
+def order_changes_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into the order state and store it as a new committed snapshot."""
+    t = Tables(spark, root)
+    state = merge.order_changes_merge(t.orders, t.changes)
+    path = job_dir(spark, "order_state", root)
+    sinks.write_snapshot(state, path, "merged", fmt="parquet")
+    return sinks.read_latest_snapshot(spark, path, fmt="parquet")
+
+
+def territory_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the dimension with conflict flags; conflicting sites also go to a side table."""
+    t = Tables(spark, root)
+    base = job_dir(spark, "territory_load", root)
+    loaded = audits.territory_load(t.territory)
+    loaded.write.mode("overwrite").parquet(f"{base}/territory")
+    audits.territory_conflicts(t.territory).write.mode("overwrite").parquet(f"{base}/conflicts")
+    return spark.read.parquet(f"{base}/territory")
+
+
+def targets_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load targets with lenient numbers; rows to review also go to a quarantine table."""
+    t = Tables(spark, root)
+    base = job_dir(spark, "targets_load", root)
+    loaded = audits.targets_load(t.targets)
+    loaded.write.mode("overwrite").parquet(f"{base}/targets")
+    stored = spark.read.parquet(f"{base}/targets")
+    audits.quarantined_targets(stored).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return stored
+
+
+def order_fact_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load raw order extracts: declared schema checked, repeats dropped, stored by event_date.
+
+    Backward rows (re_ts or ps_ts before io_ts) stay in the table and are also
+    listed in a side table. Partitions are replaced, so a rerun never duplicates.
+    """
+    path = table_path(root, "order_detail")
+    check_schema(spark, path, ORDER_DETAIL)
+    raw = spark.read.schema(ORDER_DETAIL).parquet(path)
+    rows = raw.dropDuplicates(["order_id"])
+    base = job_dir(spark, "order_fact", root)
+    sinks.replace_partitions(rows, f"{base}/orders", ["event_date"])
+    stored = spark.read.schema(ORDER_DETAIL).parquet(f"{base}/orders")
+    backward = stored.where((F.col("re_ts") < F.col("io_ts")) | (F.col("ps_ts") < F.col("io_ts")))
+    backward.select("order_id", "io_ts", "re_ts", "ps_ts").write.mode("overwrite").parquet(f"{base}/backward")
+    return stored.select("order_id", "sto_co", "region", "order_type", "io_ts", "ps_ts", "last_update",
+                         "event_date", "load_ts")
+
+
+# ---- history ------------------------------------------------------------------------------
+
+def daily_funnel_history_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return history.daily_funnel_history(Tables(spark, root).orders, spec)
+
+
+def intraday_snapshots_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return history.intraday_snapshots(Tables(spark, root).orders, spec)
+
+
+def approx_distinct_services_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return approx.approx_distinct_services(Tables(spark, root).orders, spec)
+
+
+def approx_lead_time_quantiles_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    return approx.approx_lead_time_quantiles(Tables(spark, root).orders, spec)
+
+
+def _range(t: Tables, first, last):
+    if first is None or last is None:
+        lo, hi = event_date_range(t.orders)
+        first = as_date(first) if first is not None else lo
+        last = as_date(last) if last is not None else hi
+    return as_date(first), as_date(last)
+
+
+def daily_detail_history_job(spark: SparkSession, root: str, first=None, last=None,
+                             spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every day's export rows in one job, stored by report_date (a rerun replaces its days)."""
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    rows = order_ops.daily_detail_history(t.orders, first, last, spec)
+    path = job_dir(spark, "daily_detail_history", root)
+    sinks.replace_partitions(rows, path, ["report_date"])
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(
+        "report_date", "service_id", "order_id", "sto_co", "io_ts", "last_update")
+
+
+BACKFILL_CHUNK_DAYS = 92
+
+
+def report_backfill_job(spark: SparkSession, root: str, first=None, last=None,
+                        spec: ReportSpec = DEFAULT_SPEC, chunk_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
+    """Area reports for every day of a range, stored by report_date.
+
+    Days already stored are skipped, so a restart after a stop completes only
+    the missing days; each chunk replaces exactly its own day partitions.
+    """
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    path = job_dir(spark, "report_backfill", root)
+    done = stored_days(spark, path)
+    missing = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    missing = [d for d in missing if d not in done]
+    for lo, hi in _chunks(missing, chunk_days):
+        part = report_backfill(t.orders, t.territory, t.targets, lo, hi, spec)
+        part = part.where(F.col("report_date").isin([d for d in missing if lo <= d <= hi]))
+        sinks.replace_partitions(part, path, ["report_date"])
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(
+        "report_date", "row_no", "branch", "wok", *COUNT_COLS,
+        "target_io", "target_re", "target_ps", "pct_io", "pct_re", "pct_ps")
+
+
+def stored_days(spark: SparkSession, path: str) -> set:
+    """Report dates already stored under `path` (partition listing only); empty when none."""
+    try:
+        return {r[0] for r in spark.read.parquet(path).select("report_date").distinct().collect()}
+    except AnalysisException:
+        return set()
+
+
+def _chunks(days, size):
+    """Consecutive runs of missing days, cut into pieces of at most `size` days."""
+    run = []
+    for d in days:
+        if run and ((d - run[-1]).days != 1 or len(run) >= size):
+            yield run[0], run[-1]
+            run = []
+        run.append(d)
+    if run:
+        yield run[0], run[-1]
+
+
+# ---- export and the scheduled run ----------------------------------------------------------
+
+def daily_detail_export_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The day's export grid, written as a committed snapshot that replaces the previous one."""
+    t = Tables(spark, root)
+    d = resolve_day(t, day)
+    grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, d, spec))
+    sinks.write_snapshot(grid, job_dir(spark, "daily_export", root), d.strftime("d%Y%m%d"))
+    return grid
+
+
+def report_consistency_check_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    t = Tables(spark, root)
+    return consistency_checks(t.orders, t.territory, t.targets, resolve_day(t, day), spec)
+
+
+def scheduled_report_run_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    from funnelkit.plans.run import scheduled_report_run
+    return scheduled_report_run(spark, root, as_of, spec)

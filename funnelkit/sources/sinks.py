@@ -46,8 +46,13 @@ def _writer(df: DataFrame, fmt: str, partition_cols: list[str], header: bool):
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write `df`, replacing only the partitions it holds; other partitions stay."""
-    _writer(df, fmt, partition_cols, header=True).save(path)
+    """Write `df`, replacing only the partitions it holds; other partitions stay.
+
+    Rows are rebalanced by the partition columns first: AQE groups each
+    partition value into few files and splits a skewed value across tasks,
+    so neither small files nor one huge day hold the write back.
+    """
+    _writer(df.hint("rebalance", *partition_cols), fmt, partition_cols, header=True).save(path)
 
 
 def write_snapshot(df: DataFrame, path: str, snapshot_id: str, fmt: str = "csv", header: bool = True) -> None:
