@@ -358,3 +358,28 @@ def report_consistency_check_job(spark: SparkSession, root: str, day=None, spec:
 def scheduled_report_run_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     from funnelkit.plans.run import scheduled_report_run
     return scheduled_report_run(spark, root, as_of, spec)
+
+
+# ---- chains, model and forecast ------------------------------------------------------------
+
+MODEL_TRAIN_BEFORE = dt.date(2024, 6, 1)
+MODEL_SCORE_TO = dt.date(2024, 6, 23)
+FORECAST_CUTOFF = dt.date(2024, 6, 17)
+
+
+def order_chain_roots_job(spark: SparkSession, root: str) -> DataFrame:
+    from funnelkit.operators.chains import order_chain_roots
+    return order_chain_roots(Tables(spark, root).orders)
+
+
+def ps_completion_model_job(spark: SparkSession, root: str, train_before=MODEL_TRAIN_BEFORE,
+                            score_to=MODEL_SCORE_TO, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    from funnelkit.operators.model import ps_completion_model
+    return ps_completion_model(Tables(spark, root).orders, spec, as_date(train_before), as_date(train_before),
+                               as_date(score_to))
+
+
+def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
+                        spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    from funnelkit.operators.forecast import io_day_forecast
+    return io_day_forecast(Tables(spark, root).orders, spec, as_date(cutoff))

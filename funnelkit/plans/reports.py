@@ -43,7 +43,7 @@ def branch_report(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
     return _day_report(orders, dim, targets, day, spec, LEVEL_BRANCH)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on keys where NULL equals NULL (NULL keys form groups of their own)."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
@@ -91,7 +91,7 @@ def level_reports_by_day(roster: DataFrame, daily: DataFrame, dim: DataFrame, ta
     part_cols = list(part_cols or [])
     keys = [*part_cols, *GROUP_KEYS]
     groups_by_day = roster.select(*keys, days_between(first, last).alias("report_date"))
-    active = _null_safe_join(groups_by_day, daily, ["report_date", *keys])
+    active = null_safe_left_join(groups_by_day, daily, ["report_date", *keys])
     active = active.select("report_date", *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                                    for c in COUNT_COLS])
     active_sites = roster.select(*part_cols, F.col("sto_co").alias("sto")).where(F.col("sto").isNotNull())
