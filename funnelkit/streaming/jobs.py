@@ -18,12 +18,12 @@ DAY_COUNT_COLS = ["report_date", *GROUP_KEYS, *COUNT_COLS]
 
 def milestone_stream_ingest_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     paths = pipelines.run_live_counts(spark, root, spec)
-    return spark.read.parquet(paths["events"]).select(*pipelines.EVENT_COLS)
+    return pipelines.read_stored(spark, paths["events"], pipelines.STORED_EVENTS).select(*pipelines.EVENT_COLS)
 
 
 def live_day_counts_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     paths = pipelines.run_live_counts(spark, root, spec)
-    return spark.read.parquet(paths["counts"]).select(*DAY_COUNT_COLS)
+    return pipelines.read_stored(spark, paths["counts"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
 
 
 def stream_live_area_report_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -33,12 +33,12 @@ def stream_live_area_report_job(spark: SparkSession, root: str, spec: ReportSpec
 
 def day_closing_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     paths = pipelines.run_day_closing(spark, root, spec)
-    return spark.read.parquet(paths["closed"]).select(*DAY_COUNT_COLS)
+    return pipelines.read_stored(spark, paths["closed"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
 
 
 def late_event_audit_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     paths = pipelines.run_day_closing(spark, root, spec)
-    return ev_ops.late_event_summary(spark.read.parquet(paths["late"]), spec)
+    return ev_ops.late_event_summary(pipelines.read_stored(spark, paths["late"], pipelines.STORED_EVENTS), spec)
 
 
 def closing_area_reports_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:

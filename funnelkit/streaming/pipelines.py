@@ -14,26 +14,41 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir
 from funnelkit.sources.tables import ORDER_MILESTONES, stream_table
-from funnelkit.spec import DEFAULT_SPEC, ReportSpec
+from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 from funnelkit.streaming import events as ev_ops
 
 EVENT_COLS = [f.name for f in ORDER_MILESTONES.fields]
 DAY_COL = "event_day"
+# Stored event tables: the delivered columns plus the day partition.
+STORED_EVENTS = T.StructType([*ORDER_MILESTONES.fields, T.StructField(DAY_COL, T.DateType(), True)])
+# Stored day counts: report_date partition plus site group and the nine counts.
+STORED_COUNTS = T.StructType(
+    [T.StructField(k, T.StringType(), True) for k in GROUP_KEYS]
+    + [T.StructField(c, T.LongType(), True) for c in COUNT_COLS]
+    + [T.StructField("report_date", T.DateType(), True)])
 # Bumped when the layout of stored stream state changes, so old state is never mixed in.
 STATE_VERSION = "v1"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored stream table with its declared schema; empty when nothing was written yet."""
+    found = _read_or_none(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def _batch_days(batch: DataFrame) -> list:
     """The distinct event days of one micro-batch (a handful of dates)."""
     return [r[0] for r in batch.select(F.to_date("event_ts").alias("d")).distinct().collect() if r[0] is not None]
@@ -83,7 +98,7 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
         days = append_new_events(session, batch, paths["events"])
         if not days:
             return
-        stored = session.read.parquet(paths["events"]).where(F.col(DAY_COL).isin(days))
+        stored = read_stored(session, paths["events"], STORED_EVENTS).where(F.col(DAY_COL).isin(days))
         counts = ev_ops.day_counts(stored, spec)
         sinks.replace_partitions(counts, paths["counts"], ["report_date"])
         from funnelkit.streaming.reports import live_area_report

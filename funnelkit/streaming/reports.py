@@ -10,6 +10,7 @@ from funnelkit.operators.funnel import dimension_sites, zero_fill_from_counts
 from funnelkit.operators.levels import LEVEL_AREA, level_report
 from funnelkit.plans.reports import level_reports_by_day, null_safe_left_join
 from funnelkit.sources.tables import scan_targets, scan_territory
+from funnelkit.streaming.pipelines import STORED_COUNTS, read_stored
 from funnelkit.spec import COUNT_COLS, GROUP_KEYS, DEFAULT_SPEC, ReportSpec
 
 
@@ -20,7 +21,7 @@ def live_area_report(spark: SparkSession, root: str, counts_path: str, day=None,
     Every site group with a scope event on any day is a site row (zeros when
     it has none on the day); idle sites are region sites no group covers.
     """
-    counts = spark.read.parquet(counts_path)
+    counts = read_stored(spark, counts_path, STORED_COUNTS)
     if day is None:
         day = counts.select(F.max("report_date")).first()[0]
     day = as_date(day)
@@ -40,7 +41,7 @@ def closing_area_reports(spark: SparkSession, root: str, closed_path: str, spec:
     Site rows per day are the groups with a non-late event on any closed day
     plus the region's idle sites; each day uses its own period and day type.
     """
-    closed = spark.read.parquet(closed_path)
+    closed = read_stored(spark, closed_path, STORED_COUNTS)
     bounds = closed.agg(F.min("report_date"), F.max("report_date")).first()
     roster = closed.select(*GROUP_KEYS).distinct()
     dim = scan_territory(spark, root)
