@@ -1,13 +1,23 @@
 import os
 import tempfile
+import uuid
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
+def _checkpoint_dir():
+    """A fresh subfolder of the configured shared checkpoint folder, or a temporary one when unset."""
+    configured = SparkConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/test-{uuid.uuid4().hex[:8]}"
+    return tempfile.mkdtemp(prefix="funnelkit-test-")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="funnelkit-test-")
+    checkpoint = _checkpoint_dir()
     session = (
         SparkSession.builder.master("local[*]")
         .appName("funnelkit-tests")
@@ -19,8 +29,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
     yield session
 
 
