@@ -19,16 +19,16 @@ from funnelkit.operators import orders as order_ops
 from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
 )
-from funnelkit.operators.levels import gated_levels, headline_metrics, region_total
+from funnelkit.operators.levels import headline_metrics, region_total, target_gate
 from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks
 from funnelkit.plans.reports import (
-    area_report, branch_report, event_date_range, latest_event_day, multi_region_area_reports,
-    report_backfill,
+    area_report, branch_report, day_levels, event_date_range, latest_event_day,
+    multi_region_area_reports, report_backfill, roster_and_daily_aggregate,
 )
 from funnelkit.sources import sinks
-from funnelkit.sources.storage import job_dir
+from funnelkit.sources.storage import job_dir, shared_dir
 from funnelkit.sources.tables import ORDER_DETAIL, Tables, check_schema, table_path
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 
@@ -48,8 +48,7 @@ def branch_report_job(spark: SparkSession, root: str, day=None, spec: ReportSpec
 
 
 def _gated(t: Tables, day, spec: ReportSpec) -> DataFrame:
-    return gated_levels(area_report(t.orders, t.territory, t.targets, day, spec),
-                        branch_report(t.orders, t.territory, t.targets, day, spec))
+    return target_gate(day_levels(t.orders, t.territory, t.targets, day, spec))
 
 
 def gated_levels_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -300,17 +299,22 @@ def report_backfill_job(spark: SparkSession, root: str, first=None, last=None,
                         spec: ReportSpec = DEFAULT_SPEC, chunk_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
     """Area reports for every day of a range, stored by report_date.
 
-    Days already stored are skipped, so a restart after a stop completes only
-    the missing days; each chunk replaces exactly its own day partitions.
+    The orders are scanned and aggregated once (per site group and day) and
+    that small aggregate is checkpointed to the shared folder; chunks of days
+    are then built from it and written one by one. Days already stored are
+    skipped, so a restart after a stop completes only the missing days, and
+    each chunk replaces exactly its own day partitions.
     """
     t = Tables(spark, root)
     first, last = _range(t, first, last)
+    shared_dir(spark)
     path = job_dir(spark, "report_backfill", root)
     done = stored_days(spark, path)
     missing = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     missing = [d for d in missing if d not in done]
+    aggregate = roster_and_daily_aggregate(t.orders, spec).checkpoint() if missing else None
     for lo, hi in _chunks(missing, chunk_days):
-        part = report_backfill(t.orders, t.territory, t.targets, lo, hi, spec)
+        part = report_backfill(t.orders, t.territory, t.targets, lo, hi, spec, aggregate)
         part = part.where(F.col("report_date").isin([d for d in missing if lo <= d <= hi]))
         sinks.replace_partitions(part, path, ["report_date"])
     stored = spark.read.parquet(path)

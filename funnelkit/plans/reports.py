@@ -20,7 +20,7 @@ from funnelkit.operators.funnel import (
     daily_counts, dimension_sites, milestone_counts, milestone_events, scope_filter,
     site_counts_zero_filled, zero_fill_from_counts, zero_rows,
 )
-from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, level_report
+from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, both_levels, level_report
 from funnelkit.spec import COUNT_COLS, DEFAULT_REGION_ALIASES, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 
 
@@ -31,6 +31,15 @@ def _day_report(orders, dim, targets, day, spec: ReportSpec, level: str) -> Data
     return level_report(rows, dim, targets, level, F.lit(clock.period), F.lit(clock.day_type))
 
 
+def day_levels(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
+               spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Area and branch rows of one day (level, name, branch, row_no, measures), before the gate."""
+    day = as_date(day)
+    clock = ReportClock.for_day(day, spec)
+    rows = site_counts_zero_filled(orders, dim, day, spec)
+    return both_levels(rows, dim, targets, F.lit(clock.period), F.lit(clock.day_type))
+
+
 def area_report(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Per area: the day's counts by class, summed site targets and attainment, before the gate."""
@@ -69,11 +78,27 @@ def group_roster_and_daily_counts(scope: DataFrame, patterns, part_cols: list[st
                             F.lit(None).cast("date").alias("report_date"),
                             F.lit(None).cast("timestamp_ntz").alias("ts"))
     counted = daily_counts(events.unionByName(presence), patterns, keys)
+    return split_roster(counted, keys)
+
+
+def split_roster(counted: DataFrame, keys: list[str]):
+    """(roster, daily) from the combined aggregate: presence rows carry a NULL report_date."""
     roster = counted.where(F.col("report_date").isNull()).select(*keys)
     daily = counted.where(F.col("report_date").isNotNull())
     return roster, daily
 
 
+def roster_and_daily_aggregate(orders: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The combined aggregate behind multi-day reports: one scan and one shuffle of the orders."""
+    scope = scope_filter(orders, spec.scope_regions, spec.order_type)
+    events = milestone_events(scope, GROUP_KEYS)
+    presence = scope.select(*GROUP_KEYS, "product_commercial_name",
+                            F.lit(None).cast("string").alias("milestone"),
+                            F.lit(None).cast("date").alias("report_date"),
+                            F.lit(None).cast("timestamp_ntz").alias("ts"))
+    return daily_counts(events.unionByName(presence), spec.alt_patterns, GROUP_KEYS)
+
+
 def days_between(first, last) -> F.Column:
     return F.explode(F.sequence(F.lit(as_date(first)), F.lit(as_date(last))))
 
@@ -105,10 +130,15 @@ def level_reports_by_day(roster: DataFrame, daily: DataFrame, dim: DataFrame, ta
 
 
 def report_backfill(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
-                    spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The area report of every day in [first, last], each with its own period and day type."""
-    scope = scope_filter(orders, spec.scope_regions, spec.order_type)
-    roster, daily = group_roster_and_daily_counts(scope, spec.alt_patterns)
+                    spec: ReportSpec = DEFAULT_SPEC, aggregate: DataFrame | None = None) -> DataFrame:
+    """The area report of every day in [first, last], each with its own period and day type.
+
+    `aggregate` may pass a stored roster_and_daily_aggregate so several ranges
+    reuse one scan of the orders.
+    """
+    counted = aggregate if aggregate is not None else roster_and_daily_aggregate(orders, spec)
+    roster, daily = split_roster(counted, GROUP_KEYS)
+    daily = daily.where(F.col("report_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
     sites = dimension_sites(dim, spec.dimension_region)
     return level_reports_by_day(roster, daily, dim, targets, sites, first, last, LEVEL_AREA)
 

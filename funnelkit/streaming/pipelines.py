@@ -152,8 +152,9 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
             overall = max([x for x in (carried, batch_max) if x is not None], default=None)
             tagged = marked.withColumn(DAY_COL, F.to_date("event_ts"))
             scoped = ev_ops.scope_events(tagged, spec)
-            scoped.where(~F.col("late")).drop("late").write.mode("append").partitionBy(DAY_COL).parquet(paths["accepted"])
-            scoped.where(F.col("late")).drop("late").write.mode("append").partitionBy(DAY_COL).parquet(paths["late"])
+            for name, keep in (("accepted", ~F.col("late")), ("late", F.col("late"))):
+                (scoped.where(keep).drop("late").hint("rebalance", DAY_COL)
+                 .write.mode("append").partitionBy(DAY_COL).parquet(paths[name]))
         finally:
             marked.unpersist()
         if overall is not None:

@@ -115,3 +115,16 @@ def test_backfill_matches_single_days(spark):
         one_day = sorted(_rows(area_report(orders, dim, targets, d), cols), key=str)
         ranged = sorted(_rows(many.where(F.col("report_date") == d), cols), key=str)
         assert ranged == one_day, d
+
+
+def test_one_pass_levels_equal_separate_reports(spark, data_dir):
+    from funnelkit.operators.levels import target_gate
+    from funnelkit.plans.reports import day_levels
+    from funnelkit.sources.tables import Tables
+    from funnelkit.testing.compare import normalized
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    for orders, dim, targets, day in [(*frames(spark), DAY), (t.orders, t.territory, t.targets, "2024-06-30")]:
+        one = target_gate(day_levels(orders, dim, targets, day))
+        two = gated_levels(area_report(orders, dim, targets, day), branch_report(orders, dim, targets, day))
+        cols = one.columns
+        assert normalized([tuple(r) for r in one.collect()]) == normalized([tuple(r) for r in two.select(*cols).collect()])
