@@ -50,6 +50,17 @@ def label_time(as_of, spec: ReportSpec = DEFAULT_SPEC) -> Column:
     return _col(as_of) - F.make_dt_interval(F.lit(0), F.lit(spec.label_shift_hours))
 
 
+def report_bounds(as_of, spec: ReportSpec = DEFAULT_SPEC) -> Column:
+    """Label bounds of a run: start of the as_of day, the label time, end of the as_of day.
+
+    They only label a report; no count is filtered by them.
+    """
+    a = _col(as_of)
+    start = F.date_trunc("day", a)
+    end = start + F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))
+    return F.struct(start.alias("start"), label_time(a, spec).alias("label"), end.alias("end"))
+
+
 def business_time(ts, from_zone: str, business_zone: str = "+07:00") -> Column:
     """Wall time recorded in `from_zone`, shifted to the business zone.
 

@@ -18,11 +18,20 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_services(orders: DataFrame, spec) -> DataFrame:
-    """Estimated distinct services with an IO order per (IO day, branch) of scope rows."""
+def approx_distinct_services(orders: DataFrame, spec, exact: bool = True) -> DataFrame:
+    """Distinct services with an IO order per (IO day, branch) of scope rows.
+
+    `exact` (the default) counts exactly with Spark's two-phase distinct
+    aggregation: rows are first reduced to distinct (day, branch, service)
+    keys, shuffled by all three, so even a branch holding a third of the rows
+    spreads over many tasks. A HyperLogLog sketch (`exact=False`) shuffles less
+    but cannot promise a 5% bound on small groups: a single register collision
+    already turns 9 services into 8.
+    """
     scope = scope_filter(orders, spec.scope_regions, spec.order_type).where(F.col("io_ts").isNotNull())
+    count = F.count_distinct("service_id") if exact else F.approx_count_distinct("service_id", DISTINCT_RSD)
     return scope.groupBy(F.to_date("io_ts").alias("report_date"), "branch").agg(
-        F.approx_count_distinct("service_id", DISTINCT_RSD).cast("double").alias("services"))
+        count.cast("double").alias("services"))
 
 
 def lead_hours(start: str, end: str):

@@ -51,7 +51,8 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
             require_passed(consistency_checks(t.orders, t.territory, t.targets, clock.report_date, spec))
             grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, clock.report_date, spec))
             sinks.write_snapshot(grid, f"{base}/export", run_id)
-            export_rows = sinks.read_latest_snapshot(spark, f"{base}/export").count()
+            export_rows = (spark.read.option("header", True)
+                           .csv(sinks.snapshot_path(f"{base}/export", run_id)).count())
             gated = gated_levels(area, branch)
             total = region_total(gated.where(F.col("level") == "branch"))
             card = board.scorecard(gated, total, spec.total_label)

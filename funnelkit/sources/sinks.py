@@ -1,15 +1,18 @@
 """Sinks that replace data without a window where readers see nothing.
 
-* Snapshots: each write lands in its own `snapshot=` partition, committed
-  atomically by Spark's dynamic partition overwrite. Readers take the newest
-  committed snapshot, so a failed write leaves the previous one current, and
-  rewriting the same snapshot id replaces only that snapshot.
+* Snapshots: each write lands in its own `snapshot=<id>` folder, whose files
+  appear only when Spark commits the job. Readers take the newest snapshot
+  that has committed files, so a failed write leaves the previous one current,
+  and rewriting the same snapshot id replaces only that snapshot.
 * Partitioned tables: `replace_partitions` rewrites only the partitions present
   in the new data (for example the report dates of a rerun).
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +58,39 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
     _writer(df.hint("rebalance", *partition_cols), fmt, partition_cols, header=True).save(path)
 
 
+def snapshot_path(path: str, snapshot_id: str) -> str:
+    return f"{path.rstrip('/')}/{SNAPSHOT_COL}={snapshot_id}"
+
+
 def write_snapshot(df: DataFrame, path: str, snapshot_id: str, fmt: str = "csv", header: bool = True) -> None:
-    """Write one snapshot; it becomes current only once Spark commits it."""
-    replace_partitions(df.withColumn(SNAPSHOT_COL, F.lit(snapshot_id)), path, [SNAPSHOT_COL], fmt)
+    """Write one snapshot into its own folder; it becomes visible only when Spark commits it.
+
+    An empty snapshot still writes its header, so it replaces the previous one.
+    """
+    w = df.write.format(fmt).mode("overwrite")
+    if fmt == "csv":
+        w = w.option("header", header).option("emptyValue", "")
+    w.save(snapshot_path(path, snapshot_id))
+
+
+def latest_snapshot_id(spark: SparkSession, path: str, fmt: str = "csv") -> str | None:
+    """The newest committed snapshot id (ids sort as text), from the file listing alone."""
+    try:
+        files = spark.read.format(fmt).option("header", True).load(path).inputFiles()
+    except AnalysisException:
+        return None
+    ids = {m.group(1) for f in files for m in [re.search(rf"/{SNAPSHOT_COL}=([^/]+)/", f)] if m}
+    return max(ids) if ids else None
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, fmt: str = "csv", schema=None) -> DataFrame:
-    """The newest committed snapshot (ids sort as text), without its snapshot column."""
+    """The newest committed snapshot, without its snapshot column."""
+    latest = latest_snapshot_id(spark, path, fmt)
+    if latest is None:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", False)
     if schema is not None:
         reader = reader.schema(schema)
-    data = reader.load(path)
-    data = data.withColumn(SNAPSHOT_COL, F.col(SNAPSHOT_COL).cast("string"))
-    latest = data.select(F.max(SNAPSHOT_COL)).scalar()
-    return data.where(F.col(SNAPSHOT_COL) == latest).drop(SNAPSHOT_COL)
+    return reader.load(snapshot_path(path, latest))
