@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.classes import alt_match
 from funnelkit.operators.funnel import class_count_aggs
+from funnelkit.sources.storage import shared_dir
 from funnelkit.spec import COUNT_COLS, GROUP_KEYS, MILESTONES
 
 # Milestone names as the event stream spells them, mapped to report milestones.
@@ -42,31 +43,37 @@ def day_close_time(grace_minutes: int):
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(grace_minutes))
 
 
-ARRIVAL_BUCKET = "minute"
-
-
-def prefix_max_before(events: DataFrame, carried_max=None) -> DataFrame:
+def prefix_max_before(events: DataFrame, carried_max=None, slices: int | None = None) -> DataFrame:
     """Add `seen_max`: the greatest event_ts among events that arrived strictly before each event.
 
-    Arrival order is (ingest_ts, event_id). The running maximum is computed in
-    two levels so no single task sorts the whole stream: a per-minute maximum
-    and a running maximum over minutes (one row per minute), then a running
-    maximum inside each minute. `carried_max` (a Column or None) is the maximum
-    of everything that arrived before these events.
+    Arrival order is (ingest_ts, event_id), unique once events are distinct.
+    The scan is distributed: events are range-partitioned into `slices`
+    equal-sized runs of arrivals (however bursty the arrivals are), each run's
+    maximum is taken, a running maximum over the runs (one row per run) gives
+    what arrived before each run, and a running maximum inside each run
+    finishes the job. `carried_max` (a Column or None) is the maximum of
+    everything that arrived before these events.
+
+    Range bounds come from sampling, which differs between executions, so the
+    sliced rows are checkpointed to the shared folder once: every consumer
+    (and any recomputation after a lost executor) then sees the same slices.
     """
-    bucket = F.date_trunc(ARRIVAL_BUCKET, F.col("ingest_ts").cast("timestamp")).alias("_bucket")
-    ev = events.withColumn("_bucket", bucket)
-    per_bucket = ev.groupBy("_bucket").agg(F.max("event_ts").alias("_bucket_max"))
-    before = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_bucket"))
-    inside = Window.partitionBy("_bucket").orderBy("ingest_ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_inside", F.max("event_ts").over(inside)).join(before, "_bucket", "left")
-    parts = [F.col("_before_bucket"), F.col("_inside")]
+    spark = events.sparkSession
+    shared_dir(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (events.repartitionByRange(n, "ingest_ts", "event_id")
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
+    per_slice = ranged.groupBy("_slice").agg(F.max("event_ts").alias("_slice_max"))
+    before = per_slice.select(
+        "_slice",
+        F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_slice"))
+    inside = Window.partitionBy("_slice").orderBy("ingest_ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ranged.withColumn("_inside", F.max("event_ts").over(inside)).join(before, "_slice", "left")
+    parts = [F.col("_before_slice"), F.col("_inside")]
     if carried_max is not None:
         parts.append(carried_max)
-    return ev.withColumn("seen_max", F.greatest(*parts)).drop("_bucket", "_before_bucket", "_inside")
+    return ev.withColumn("seen_max", F.greatest(*parts)).drop("_slice", "_before_slice", "_inside")
 
 
 def mark_late(events: DataFrame, grace_minutes: int, carried_max=None) -> DataFrame:

@@ -80,3 +80,14 @@ def test_lateness_against_brute_force(spark):
     got = {r["event_id"]: r["late"] for r in ev_ops.mark_late(df, 375).collect()}
     # day 1 closes at 2024-01-02 06:15; event 3 arrives after event 2 (07:00 > 06:15): late
     assert got == {1: False, 2: False, 3: True, 4: False}
+
+
+def test_running_maximum_independent_of_slices(spark, data_dir):
+    ev = scan_milestones(spark, f"{data_dir}/sf0.001").dropDuplicates(["event_id"])
+    ref = ev.toPandas().sort_values(["ingest_ts", "event_id"])
+    expected = ref["event_ts"].cummax().shift(1)
+    want = dict(zip(ref["event_id"], expected))
+    for slices in (1, 3, 16):
+        got = {r["event_id"]: r["seen_max"] for r in ev_ops.prefix_max_before(ev, slices=slices).collect()}
+        for k, v in want.items():
+            assert (got[k] is None and v != v) or got[k] == v, (slices, k)
