@@ -36,13 +36,14 @@ def _counts_text(m: str) -> list[Column]:
     ]
 
 
-def _level_rows(gated: DataFrame, section: str, sec_rank: int) -> DataFrame:
-    """Branch or area rows: gated target, counts, SQL attainment with '%', ratio texts."""
+def _level_rows(gated: DataFrame) -> DataFrame:
+    """Branch and area rows: gated target, counts, SQL attainment with '%', ratio texts."""
     def pct(m):
         return F.concat(number_text(F.col(f"pct_{m}")), F.lit("%"))
+    is_branch = F.col("level") == "branch"
     return gated.select(
-        F.lit(sec_rank).alias("_sec"), F.col("row_no").alias("_sub"), F.lit(section).alias("section"),
-        F.col("name").alias("territory"),
+        F.when(is_branch, F.lit(2)).otherwise(F.lit(4)).alias("_sec"), F.col("row_no").alias("_sub"),
+        F.col("level").alias("section"), F.col("name").alias("territory"),
         number_text("target_io").alias("target_io"), *_counts_text("io"), pct("io").alias("io_pct"),
         number_text("target_re").alias("target_re"), *_counts_text("re"),
         percent_text(F.col("re"), F.col("target_re")).alias("re_pct"),
@@ -52,36 +53,26 @@ def _level_rows(gated: DataFrame, section: str, sec_rank: int) -> DataFrame:
     )
 
 
-def _total_row(total: DataFrame, label: str) -> DataFrame:
-    return total.select(
-        F.lit(0).alias("_sec"), F.lit(0).alias("_sub"), F.lit("total").alias("section"),
-        F.lit(label).alias("territory"),
-        *[c for m in MILESTONES for c in (
-            number_text(f"target_{m}").alias(f"target_{m}"), *_counts_text(m),
-            percent_text(F.col(f"{m}_core"), F.col(f"target_{m}")).alias(f"{m}_pct"))],
-        percent_text(F.col("ps"), F.col("io")).alias("ps_io"),
-        percent_text(F.col("ps"), F.col("re")).alias("ps_re"),
-    )
+def _total_and_dividers(total: DataFrame, label: str) -> DataFrame:
+    """The total row and the two section dividers, from the one-row total in a single select."""
+    total_cells = [c for m in MILESTONES for c in (
+        number_text(f"target_{m}"), *[x for x in _counts_text(m)],
+        percent_text(F.col(f"{m}_core"), F.col(f"target_{m}")))]
+    total_cells += [percent_text(F.col("ps"), F.col("io")), percent_text(F.col("ps"), F.col("re"))]
 
-
-def _divider(total: DataFrame, name: str, sec_rank: int) -> DataFrame:
-    return total.select(F.lit(sec_rank).alias("_sec"), F.lit(0).alias("_sub"),
-                        F.lit("divider").alias("section"), F.lit(name).alias("territory"),
-                        *[F.lit("").alias(c) for c in SCORECARD_VALUES])
+    def row(sec, section, territory, cells):
+        return F.struct(F.lit(sec).alias("_sec"), F.lit(0).alias("_sub"), F.lit(section).alias("section"),
+                        F.lit(territory).alias("territory"),
+                        *[c.alias(name) for c, name in zip(cells, SCORECARD_VALUES)])
+    blank = [F.lit("")] * len(SCORECARD_VALUES)
+    rows = F.array(row(0, "total", label, total_cells), row(1, "divider", "BRANCH", blank),
+                   row(3, "divider", "WOK", blank))
+    return total.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def scorecard(gated: DataFrame, total: DataFrame, label: str) -> DataFrame:
     """Total row, 'BRANCH' divider, branch rows, 'WOK' divider, area rows, as text."""
-    parts = [
-        _total_row(total, label),
-        _divider(total, "BRANCH", 1),
-        _level_rows(gated.where(F.col("level") == "branch"), "branch", 2),
-        _divider(total, "WOK", 3),
-        _level_rows(gated.where(F.col("level") == "area"), "area", 4),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = _total_and_dividers(total, label).unionByName(_level_rows(gated))
     w = Window.partitionBy().orderBy("_sec", "_sub")
     return rows.select(F.row_number().over(w).alias("row_no"), "section", "territory", *SCORECARD_VALUES)
 
