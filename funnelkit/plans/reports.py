@@ -63,24 +63,6 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> D
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def group_roster_and_daily_counts(scope: DataFrame, patterns, part_cols: list[str] | None = None):
-    """One aggregate over the scope giving (a) every site group of all history and
-    (b) sparse per-day counts.
-
-    Each scope row contributes a presence record (report_date NULL) and one
-    record per reached milestone; a single shuffle on the group key serves both.
-    """
-    part_cols = list(part_cols or [])
-    keys = [*part_cols, *GROUP_KEYS]
-    events = milestone_events(scope, keys)
-    presence = scope.select(*keys, "product_commercial_name",
-                            F.lit(None).cast("string").alias("milestone"),
-                            F.lit(None).cast("date").alias("report_date"),
-                            F.lit(None).cast("timestamp_ntz").alias("ts"))
-    counted = daily_counts(events.unionByName(presence), patterns, keys)
-    return split_roster(counted, keys)
-
-
 def split_roster(counted: DataFrame, keys: list[str]):
     """(roster, daily) from the combined aggregate: presence rows carry a NULL report_date."""
     roster = counted.where(F.col("report_date").isNull()).select(*keys)
@@ -89,7 +71,12 @@ def split_roster(counted: DataFrame, keys: list[str]):
 
 
 def roster_and_daily_aggregate(orders: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The combined aggregate behind multi-day reports: one scan and one shuffle of the orders."""
+    """The combined aggregate behind multi-day reports: one scan and one shuffle of the orders.
+
+    Each scope row contributes a presence record (report_date NULL), which
+    yields the roster of every site group in history, and one record per
+    reached milestone, which yields the sparse per-day counts.
+    """
     scope = scope_filter(orders, spec.scope_regions, spec.order_type)
     events = milestone_events(scope, GROUP_KEYS)
     presence = scope.select(*GROUP_KEYS, "product_commercial_name",

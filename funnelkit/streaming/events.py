@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.classes import alt_match
 from funnelkit.operators.funnel import class_count_aggs
 from funnelkit.sources.storage import shared_dir
-from funnelkit.spec import COUNT_COLS, GROUP_KEYS, MILESTONES
+from funnelkit.spec import COUNT_COLS, GROUP_KEYS
 
 # Milestone names as the event stream spells them, mapped to report milestones.
 EVENT_MILESTONES = {"IO": "io", "RE": "re", "PS": "ps"}

@@ -4,7 +4,6 @@ available (restartable from its checkpoint) and returns the stored result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir
