@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.sources import sinks
-from funnelkit.sources.storage import job_dir
+from funnelkit.sources.storage import job_dir, shared_dir
 from funnelkit.sources.tables import ORDER_MILESTONES, stream_table
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 from funnelkit.streaming import events as ev_ops
@@ -190,37 +190,50 @@ def change_paths(spark: SparkSession, root: str) -> dict[str, str]:
     return {k: f"{base}/{k}" for k in ("state", "_checkpoint")}
 
 
-def run_change_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> dict[str, str]:
+# Order state is stored in hash buckets of order_id; a micro-batch rewrites only the buckets it touches.
+STATE_BUCKETS = 256
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def run_change_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                     buckets: int = STATE_BUCKETS) -> dict[str, str]:
     """Merge each micro-batch of the change feed into the order state, seeded from the snapshot.
 
-    The state is stored as versions keyed by batch id; a batch reads the newest
-    version before its own and writes its own version, so a replayed batch
-    rewrites the same version with the same rows.
+    The state table is partitioned by a hash bucket of order_id. A batch reads
+    the buckets its changes fall in, merges, checkpoints the result (cutting
+    the lineage to the files it replaces) and replaces those buckets only, so
+    a small batch costs a small rewrite. Replaying a batch merges the same
+    changes again, which leaves the rows unchanged.
     """
     from funnelkit.operators.merge import merge_changes, snapshot_state
     from funnelkit.sources.tables import scan_orders
 
     paths = change_paths(spark, root)
+    shared_dir(spark)
+    if _read_or_none(spark, paths["state"]) is None:
+        seed = snapshot_state(scan_orders(spark, root)).withColumn("bucket", _bucket(buckets))
+        sinks.replace_partitions(seed, paths["state"], ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        stored = _read_or_none(session, paths["state"])
-        if stored is not None:
-            earlier = stored.where(F.col("version") < batch_id)
-            latest = earlier.select(F.max("version")).first()[0]
-            state = earlier.where(F.col("version") == latest).drop("version") if latest is not None else None
-        else:
-            state = None
-        if state is None:
-            state = snapshot_state(scan_orders(session, root))
-        merged = merge_changes(state, batch)
-        sinks.replace_partitions(merged.withColumn("version", F.lit(batch_id).cast("long")), paths["state"], ["version"])
+        changes = batch.dropDuplicates(["change_id"]).withColumn("bucket", _bucket(buckets)).persist()
+        try:
+            touched = [r[0] for r in changes.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = session.read.parquet(paths["state"]).where(F.col("bucket").isin(touched)).drop("bucket")
+            merged = merge_changes(current, changes.drop("bucket")).withColumn("bucket", _bucket(buckets))
+            sinks.replace_partitions(merged.checkpoint(), paths["state"], ["bucket"])
+        finally:
+            changes.unpersist()
 
     _run(stream_table(spark, root, "order_changes", max_files_per_trigger), handle, paths["_checkpoint"])
     return paths
 
 
 def latest_state(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    stored = spark.read.parquet(paths["state"])
-    latest = stored.select(F.max("version")).scalar()
-    return stored.where(F.col("version") == latest).drop("version")
+    """The current order state (one row per order_id)."""
+    return spark.read.parquet(paths["state"]).drop("bucket", "change_id")

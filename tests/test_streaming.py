@@ -91,3 +91,23 @@ def test_running_maximum_independent_of_slices(spark, data_dir):
         got = {r["event_id"]: r["seen_max"] for r in ev_ops.prefix_max_before(ev, slices=slices).collect()}
         for k, v in want.items():
             assert (got[k] is None and v != v) or got[k] == v, (slices, k)
+
+
+def test_change_feed_in_batches_equals_batch_merge(spark, data_dir, scratch):
+    from funnelkit.operators.merge import order_changes_merge
+    from funnelkit.sources.tables import scan_changes, scan_orders
+    src = f"{data_dir}/odd"
+    spark.read.parquet(f"{src}/order_detail.parquet").write.parquet(f"{scratch}/order_detail.parquet")
+    ch = scan_changes(spark, src).toPandas()
+    folder = f"{scratch}/order_changes.parquet"
+    os.makedirs(folder)
+    size = -(-len(ch) // 3)
+    for k in range(3):
+        ch.iloc[k * size:(k + 1) * size].to_parquet(f"{folder}/part-{k:03d}.parquet", index=False,
+                                                    coerce_timestamps="us")
+    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1, buckets=7)
+    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1, buckets=7)
+    got = pipelines.latest_state(spark, paths)
+    expected = order_changes_merge(scan_orders(spark, src), scan_changes(spark, src))
+    cols = expected.columns
+    assert _rows(got, cols) == _rows(expected, cols)
