@@ -104,26 +104,28 @@ def headline_metrics(total: DataFrame) -> DataFrame:
 
 
 def both_levels(site_rows: DataFrame, dim: DataFrame, targets: DataFrame, period: Column,
-                day_type: Column) -> DataFrame:
+                day_type: Column, part_cols: list[str] | None = None) -> DataFrame:
     """Area and branch rows of one day from a single aggregate, before the gate.
 
     Grouping sets (wok) and (branch) over the paired site rows give exactly
     the rows of the separate area and branch reports, tagged by level, with
     one pass over the site rows instead of two report pipelines.
     """
+    part_cols = list(part_cols or [])
     paired = attach_territory_and_targets(site_rows, dim, targets, period, day_type)
     aggs = [F.min("_x_branch").alias("_area_branch")]
     aggs += [F.sum(c).cast("long").alias(c) for c in COUNT_COLS]
     aggs += [round_half_even(F.sum(f"_t_{m}")).alias(f"target_{m}") for m in MILESTONES]
-    rolled = paired.groupingSets([["wok"], ["branch"]], "wok", "branch").agg(
+    rolled = paired.groupingSets([[*part_cols, "wok"], [*part_cols, "branch"]], *part_cols, "wok", "branch").agg(
         *aggs, F.grouping("wok").alias("_is_branch"))
     is_branch = F.col("_is_branch") == 1
-    tagged = rolled.select(
+    tagged = rolled.select(*part_cols,
         F.when(is_branch, F.lit("branch")).otherwise(F.lit("area")).alias("level"),
         F.when(is_branch, F.col("branch")).otherwise(F.col("wok")).alias("name"),
         F.when(is_branch, F.col("branch")).otherwise(F.col("_area_branch")).alias("branch"),
         *COUNT_COLS, *TARGET_COLS,
         *[attainment(F.col(f"{m}_core"), F.col(f"target_{m}")).alias(f"pct_{m}") for m in MILESTONES])
-    w = Window.partitionBy("level").orderBy(F.col("branch").asc_nulls_first(), F.col("name").asc_nulls_first())
-    return tagged.select("level", "name", "branch", F.row_number().over(w).alias("row_no"),
+    w = Window.partitionBy(*part_cols, "level").orderBy(F.col("branch").asc_nulls_first(),
+                                                         F.col("name").asc_nulls_first())
+    return tagged.select(*part_cols, "level", "name", "branch", F.row_number().over(w).alias("row_no"),
                          *COUNT_COLS, *TARGET_COLS, *PCT_COLS)

@@ -387,3 +387,12 @@ def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
                         spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     from funnelkit.operators.forecast import io_day_forecast
     return io_day_forecast(Tables(spark, root).orders, spec, as_date(cutoff))
+
+
+def attainment_history_job(spark: SparkSession, root: str, first=None, last=None,
+                           spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Gated area and branch attainment for every day of the order history (or a range)."""
+    from funnelkit.plans.reports import attainment_history
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    return attainment_history(t.orders, t.territory, t.targets, first, last, spec)

@@ -20,7 +20,7 @@ from funnelkit.operators.funnel import (
     daily_counts, dimension_sites, milestone_counts, milestone_events, scope_filter,
     site_counts_zero_filled, zero_fill_from_counts, zero_rows,
 )
-from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, both_levels, level_report
+from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, both_levels, level_report, target_gate
 from funnelkit.spec import COUNT_COLS, DEFAULT_REGION_ALIASES, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 
 
@@ -90,15 +90,13 @@ def days_between(first, last) -> F.Column:
     return F.explode(F.sequence(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
-def level_reports_by_day(roster: DataFrame, daily: DataFrame, dim: DataFrame, targets: DataFrame,
-                         region_sites: DataFrame, first, last, level: str,
-                         part_cols: list[str] | None = None) -> DataFrame:
-    """Area or branch reports for every day in [first, last] in one job.
+def site_rows_by_day(roster: DataFrame, daily: DataFrame, region_sites: DataFrame, first, last,
+                     part_cols: list[str] | None = None) -> DataFrame:
+    """Zero-filled site rows for every day in [first, last].
 
-    Site rows per day are every group of the roster plus every idle site,
-    generated per day from those small tables (no join with a day table), then
-    the sparse day counts are joined in. Each day pairs with the targets of its
-    own month and day type.
+    Every group of the roster plus every idle site gets one row per day,
+    generated from those small tables (no join with a day table); the sparse
+    day counts are then joined in.
     """
     part_cols = list(part_cols or [])
     keys = [*part_cols, *GROUP_KEYS]
@@ -111,11 +109,37 @@ def level_reports_by_day(roster: DataFrame, daily: DataFrame, dim: DataFrame, ta
     idle_rows = zero_rows(idle.select(*part_cols, "branch", "wok", "sto")).select(
         *part_cols, *GROUP_KEYS, *COUNT_COLS)
     idle_by_day = idle_rows.select("*", days_between(first, last).alias("report_date"))
-    site_rows = active.unionByName(idle_by_day)
-    return level_report(site_rows, dim, targets, level, period_key(F.col("report_date")),
+    return active.unionByName(idle_by_day)
+
+
+def level_reports_by_day(roster: DataFrame, daily: DataFrame, dim: DataFrame, targets: DataFrame,
+                         region_sites: DataFrame, first, last, level: str,
+                         part_cols: list[str] | None = None) -> DataFrame:
+    """Area or branch reports for every day in [first, last] in one job.
+
+    Each day pairs with the targets of its own month and day type.
+    """
+    part_cols = list(part_cols or [])
+    rows = site_rows_by_day(roster, daily, region_sites, first, last, part_cols)
+    return level_report(rows, dim, targets, level, period_key(F.col("report_date")),
                         day_type(F.col("report_date")), ["report_date", *part_cols])
 
 
+def attainment_history(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
+                       spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Gated area and branch rows for every day in [first, last]: attainment over time.
+
+    One scan and one shuffle of the orders for the whole range; both levels
+    come from one grouping-sets aggregate per (day, level value).
+    """
+    roster, daily = split_roster(roster_and_daily_aggregate(orders, spec), GROUP_KEYS)
+    daily = daily.where(F.col("report_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+    rows = site_rows_by_day(roster, daily, dimension_sites(dim, spec.dimension_region), first, last)
+    levels = both_levels(rows, dim, targets, period_key(F.col("report_date")), day_type(F.col("report_date")),
+                         ["report_date"])
+    return target_gate(levels)
+
+
 def report_backfill(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
                     spec: ReportSpec = DEFAULT_SPEC, aggregate: DataFrame | None = None) -> DataFrame:
     """The area report of every day in [first, last], each with its own period and day type.

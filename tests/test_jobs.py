@@ -102,3 +102,16 @@ def test_ingest_keeps_one_row_per_order_and_flags_backward(spark, data_dir):
     assert n == spark.read.parquet(f"{root}/order_detail.parquet").select("order_id").distinct().count()
     again = jobs.order_fact_ingest_job(spark, root)
     assert again.count() == n
+
+
+def test_attainment_history_days_equal_gated_day_levels(spark, data_dir):
+    from funnelkit.operators.levels import target_gate
+    from funnelkit.plans.reports import day_levels
+    from funnelkit.sources.tables import Tables
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    hist = jobs.attainment_history_job(spark, root, first="2024-06-29", last="2024-06-30")
+    for d in ("2024-06-29", "2024-06-30"):
+        one = target_gate(day_levels(t.orders, t.territory, t.targets, d))
+        day_rows = hist.where(F.col("report_date") == d).drop("report_date").select(*one.columns)
+        assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
