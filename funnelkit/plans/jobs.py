@@ -396,3 +396,12 @@ def attainment_history_job(spark: SparkSession, root: str, first=None, last=None
     t = Tables(spark, root)
     first, last = _range(t, first, last)
     return attainment_history(t.orders, t.territory, t.targets, first, last, spec)
+
+
+def run_calendar_job(spark: SparkSession, root: str, first=None, last=None,
+                     spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every scheduled run over the days of the order history, with the clock it resolves."""
+    from funnelkit.plans.calendar import run_calendar
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    return run_calendar(spark, first, last, spec)

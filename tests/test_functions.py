@@ -92,3 +92,13 @@ def test_clock(spark, as_of, closing, day, period, kind):
     d = report_date("a")
     row = df.select(is_closing("a"), d, period_key(d), day_type(d)).first()
     assert (row[0], row[1].isoformat(), row[2], row[3]) == (closing, day, period, kind)
+
+
+def test_run_calendar_matches_python_clock(spark):
+    from funnelkit.plans.calendar import RUN_HOURS, run_calendar
+    rows = run_calendar(spark, dt.date(2023, 12, 30), dt.date(2024, 1, 2)).collect()
+    assert len(rows) == 4 * len(RUN_HOURS)
+    for r in rows:
+        c = ReportClock.at(r["as_of"])
+        assert (r["report_date"], r["period"], r["day_type"], r["closing"], r["label_time"]) == \
+            (c.report_date, c.period, c.day_type, c.closing, c.label)
