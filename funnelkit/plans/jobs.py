@@ -38,11 +38,13 @@ def resolve_day(t: Tables, day=None):
 
 
 def area_report_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per area: the day's milestone counts by class, summed site targets and attainment, before the gate."""
     t = Tables(spark, root)
     return area_report(t.orders, t.territory, t.targets, resolve_day(t, day), spec)
 
 
 def branch_report_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per branch (the order rows' own branch): the same measures rolled up from site level, before the gate."""
     t = Tables(spark, root)
     return branch_report(t.orders, t.territory, t.targets, resolve_day(t, day), spec)
 
@@ -52,6 +54,10 @@ def _gated(t: Tables, day, spec: ReportSpec) -> DataFrame:
 
 
 def gated_levels_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Area and branch rows of the day with the target gate applied.
+
+    Rows without both a positive IO and a positive PS target show zero targets and attainment.
+    """
     t = Tables(spark, root)
     return _gated(t, resolve_day(t, day), spec)
 
@@ -61,26 +67,31 @@ def _total(gated: DataFrame) -> DataFrame:
 
 
 def region_total_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Region total of the nine counts and three targets, summed over the gated branch rows."""
     t = Tables(spark, root)
     return _total(_gated(t, resolve_day(t, day), spec))
 
 
 def headline_metrics_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Region headline: all-product IO and PS attainment and PS per IO conversion, rounded half up."""
     t = Tables(spark, root)
     return headline_metrics(_total(_gated(t, resolve_day(t, day), spec)))
 
 
 def scorecard_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The day's display scorecard as text: total row, branch rows and area rows with dividers."""
     t = Tables(spark, root)
     gated = _gated(t, resolve_day(t, day), spec)
     return board.scorecard(gated, _total(gated), spec.total_label)
 
 
 def scorecard_cells_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The scorecard as long-form cells with column position, milestone group, status band and row kind."""
     return board.scorecard_cells(scorecard_job(spark, root, day, spec))
 
 
 def leaderboards_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Four ranked boards (branches and areas, by IO and by PS attainment) with medals and display lines."""
     t = Tables(spark, root)
     return board.leaderboards(_gated(t, resolve_day(t, day), spec))
 
@@ -91,6 +102,7 @@ def default_as_of(t: Tables, spec: ReportSpec = DEFAULT_SPEC):
 
 
 def digest_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One text digest for a run: title, IO and PS headlines, conversion and the four boards."""
     t = Tables(spark, root)
     clock = ReportClock.at(as_of if as_of is not None else default_as_of(t, spec), spec)
     gated = _gated(t, clock.report_date, spec)
@@ -98,6 +110,7 @@ def digest_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DE
 
 
 def report_status_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Whether the day's run has data: row counts of both reports and 'no_data' when either is empty."""
     t = Tables(spark, root)
     d = resolve_day(t, day)
     return board.report_status(area_report(t.orders, t.territory, t.targets, d, spec),
@@ -106,6 +119,7 @@ def report_status_job(spark: SparkSession, root: str, day=None, spec: ReportSpec
 
 def multi_region_area_reports_job(spark: SparkSession, root: str, day=None, aliases=None,
                                   spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The area report for every region of the dimension in one job, each with its own spellings."""
     t = Tables(spark, root)
     return multi_region_area_reports(t.orders, t.territory, t.targets, resolve_day(t, day), aliases, spec)
 
@@ -123,41 +137,49 @@ def report_backfill_frame(spark: SparkSession, root: str, first=None, last=None,
 # ---- scope, counts and lookups ------------------------------------------------------------
 
 def in_scope_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Order rows in the reporting scope (the region's spellings, new-sales orders), compared exactly."""
     return order_ops.in_scope_orders(Tables(spark, root).orders, spec)
 
 
 def orders_on_day_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scope orders whose IO time falls on the report day: the rows behind the daily export."""
     t = Tables(spark, root)
     return order_ops.orders_on_day(t.orders, resolve_day(t, day), spec).select(
         "order_id", "service_id", "sto_co", "region", "order_type", "io_ts", "last_update")
 
 
 def product_classes_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each distinct product name with its class (alt by name pattern, else core) and row count."""
     return order_ops.product_classes(Tables(spark, root).orders, spec.alt_patterns)
 
 
 def territory_sites_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct (branch, wok, sto) of the report region in the territory dimension."""
     return dimension_sites(Tables(spark, root).territory, spec.dimension_region)
 
 
 def site_milestone_counts_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per site group of scope orders, the report day's counts by milestone and product class."""
     t = Tables(spark, root)
     scope = scope_filter(t.orders, spec.scope_regions, spec.order_type)
     return milestone_counts(scope, resolve_day(t, day), spec.alt_patterns)
 
 
 def idle_sites_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Region sites of the dimension with no scope order on any date; their targets still count."""
     t = Tables(spark, root)
     scope = scope_filter(t.orders, spec.scope_regions, spec.order_type)
     return idle_sites(t.territory, scope.select("sto_co"), spec.dimension_region)
 
 
 def site_counts_zero_filled_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Site group counts plus a zero row for every idle region site."""
     t = Tables(spark, root)
     return site_counts_zero_filled(t.orders, t.territory, resolve_day(t, day), spec)
 
 
 def site_target_lookup_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Daily targets per dimension site for the report day's month and day type, read leniently."""
     t = Tables(spark, root)
     clock = ReportClock.for_day(resolve_day(t, day), spec)
     return site_target_lookup(t.territory, t.targets, clock.period, clock.day_type)
@@ -171,35 +193,42 @@ def site_volume_rank_job(spark: SparkSession, root: str, spec: ReportSpec = DEFA
 
 
 def latest_order_per_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """One whole order row per service number: the latest updated one."""
     return order_ops.latest_order_per_service(Tables(spark, root).orders)
 
 
 def order_duration_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order duration text read leniently as hours, once per order."""
     return order_ops.order_duration_hours(Tables(spark, root).orders)
 
 
 # ---- audits and loads ---------------------------------------------------------------------
 
 def fact_dimension_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order-table site keys the dimension lacks or places under another branch or area."""
     t = Tables(spark, root)
     return audits.fact_dimension_mismatch(t.orders, t.territory)
 
 
 def key_variant_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that differ only by case or white space, which exact comparisons split apart."""
     return audits.key_variant_audit(Tables(spark, root).orders)
 
 
 def target_coverage_gaps_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Region sites with no target, or several, for the report day's month and day type."""
     t = Tables(spark, root)
     clock = ReportClock.for_day(resolve_day(t, day), spec)
     return audits.target_coverage_gaps(t.territory, t.targets, spec.dimension_region, clock.period, clock.day_type)
 
 
 def change_tie_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose change feed holds different changes with the same last_update."""
     return audits.change_tie_audit(Tables(spark, root).changes)
 
 
 def milestone_event_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Milestones on which the event stream and the order table disagree."""
     t = Tables(spark, root)
     return audits.milestone_event_reconcile(t.orders, t.milestones)
 
@@ -256,18 +285,22 @@ def order_fact_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- history ------------------------------------------------------------------------------
 
 def daily_funnel_history_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Counts per day and site group over the whole history, non-empty combinations only."""
     return history.daily_funnel_history(Tables(spark, root).orders, spec)
 
 
 def intraday_snapshots_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The day-to-date counts every hourly run would have shown, for every day of history."""
     return history.intraday_snapshots(Tables(spark, root).orders, spec)
 
 
 def approx_distinct_services_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct services with an IO order per day and branch (exact, within any error bound)."""
     return approx.approx_distinct_services(Tables(spark, root).orders, spec)
 
 
 def approx_lead_time_quantiles_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Median and 90th percentile IO-to-PS lead time in hours per branch, from sketches."""
     return approx.approx_lead_time_quantiles(Tables(spark, root).orders, spec)
 
 
@@ -354,12 +387,15 @@ def daily_detail_export_job(spark: SparkSession, root: str, day=None, spec: Repo
     return grid
 
 
-def report_consistency_check_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+def report_consistency_check_job(spark: SparkSession, root: str, day=None,
+                                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The checks a day's reports must pass before a run publishes them."""
     t = Tables(spark, root)
     return consistency_checks(t.orders, t.territory, t.targets, resolve_day(t, day), spec)
 
 
 def scheduled_report_run_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One scheduled or on-demand run: clock, reports, checks, export snapshot and published outputs."""
     from funnelkit.plans.run import scheduled_report_run
     return scheduled_report_run(spark, root, as_of, spec)
 
@@ -372,12 +408,14 @@ FORECAST_CUTOFF = dt.date(2024, 6, 17)
 
 
 def order_chain_roots_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's first order and depth along its chain of previous orders; NULL on cycles."""
     from funnelkit.operators.chains import order_chain_roots
     return order_chain_roots(Tables(spark, root).orders)
 
 
 def ps_completion_model_job(spark: SparkSession, root: str, train_before=MODEL_TRAIN_BEFORE,
                             score_to=MODEL_SCORE_TO, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scores recent new-sales orders with the chance of reaching PS within 7 days of IO."""
     from funnelkit.operators.model import ps_completion_model
     return ps_completion_model(Tables(spark, root).orders, spec, as_date(train_before), as_date(train_before),
                                as_date(score_to))
@@ -385,6 +423,7 @@ def ps_completion_model_job(spark: SparkSession, root: str, train_before=MODEL_T
 
 def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
                         spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Daily new-sales IO forecast per branch for the two weeks after the cutoff."""
     from funnelkit.operators.forecast import io_day_forecast
     return io_day_forecast(Tables(spark, root).orders, spec, as_date(cutoff))
 

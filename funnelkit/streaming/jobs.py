@@ -16,26 +16,31 @@ DAY_COUNT_COLS = ["report_date", *GROUP_KEYS, *COUNT_COLS]
 
 
 def milestone_stream_ingest_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Ingest the milestone event stream once per event_id into a table partitioned by event day."""
     paths = pipelines.run_live_counts(spark, root, spec)
     return pipelines.read_stored(spark, paths["events"], pipelines.STORED_EVENTS).select(*pipelines.EVENT_COLS)
 
 
 def live_day_counts_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per-day site counts kept current as milestone events stream in; late events still count."""
     paths = pipelines.run_live_counts(spark, root, spec)
     return pipelines.read_stored(spark, paths["counts"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
 
 
 def stream_live_area_report_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The area report of the latest event day rebuilt from live streamed counts after each batch."""
     paths = pipelines.run_live_counts(spark, root, spec)
     return spark.read.parquet(paths["area_report"])
 
 
 def day_closing_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each closed day's final counts, emitted once after the grace period, without late events."""
     paths = pipelines.run_day_closing(spark, root, spec)
     return pipelines.read_stored(spark, paths["closed"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
 
 
 def late_event_audit_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per day, the scope events the day closing left out as late and the longest delay."""
     paths = pipelines.run_day_closing(spark, root, spec)
     return ev_ops.late_event_summary(pipelines.read_stored(spark, paths["late"], pipelines.STORED_EVENTS), spec)
 
@@ -52,6 +57,7 @@ def closing_area_reports_job(spark: SparkSession, root: str, spec: ReportSpec =
 
 
 def change_feed_stream_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """The order change feed applied as a stream to the current order state."""
     paths = pipelines.run_change_merge(spark, root)
     return pipelines.latest_state(spark, paths).select(
         "order_id", "order_status", "process_state", "ps_ts", "last_update", "source")
