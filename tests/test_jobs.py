@@ -115,3 +115,21 @@ def test_attainment_history_days_equal_gated_day_levels(spark, data_dir):
         one = target_gate(day_levels(t.orders, t.territory, t.targets, d))
         day_rows = hist.where(F.col("report_date") == d).drop("report_date").select(*one.columns)
         assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
+
+
+def test_backfill_restart_completes_missing_days_only(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    partial = jobs.report_backfill_job(spark, root, first="2024-06-20", last="2024-06-22", chunk_days=1)
+    n_partial = partial.count()
+    full = jobs.report_backfill_job(spark, root, first="2024-06-20", last="2024-06-25", chunk_days=1)
+    rows = full.collect()
+    keys = [(r["report_date"], r["wok"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert {r["report_date"] for r in rows} == {dt.date(2024, 6, d) for d in range(20, 26)}
+    per_day = {}
+    for r in rows:
+        per_day[r["report_date"]] = per_day.get(r["report_date"], 0) + 1
+    assert sum(per_day[dt.date(2024, 6, d)] for d in (20, 21, 22)) == n_partial
+    one = jobs.area_report_job(spark, root, day="2024-06-24")
+    day_rows = full.where(F.col("report_date") == "2024-06-24").drop("report_date").select(*one.columns)
+    assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
