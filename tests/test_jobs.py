@@ -133,3 +133,24 @@ def test_backfill_restart_completes_missing_days_only(spark, data_dir):
     one = jobs.area_report_job(spark, root, day="2024-06-24")
     day_rows = full.where(F.col("report_date") == "2024-06-24").drop("report_date").select(*one.columns)
     assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
+
+
+def test_ingest_fails_on_schema_mismatch(spark, data_dir, scratch):
+    import pytest
+    from funnelkit.sources.tables import SchemaMismatch
+    orders = spark.read.parquet(f"{data_dir}/sf0.001/order_detail.parquet")
+    orders.withColumn("order_id", F.col("order_id").cast("string")).write.parquet(f"{scratch}/order_detail.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.order_fact_ingest_job(spark, scratch)
+
+
+def test_load_side_outputs(spark, data_dir):
+    from funnelkit.sources.storage import job_dir
+    root = f"{data_dir}/odd"
+    loaded = jobs.targets_load_job(spark, root)
+    quarantine = spark.read.parquet(job_dir(spark, "targets_load", root, "quarantine"))
+    assert quarantine.count() == loaded.where(~F.col("clean") | F.col("dup_key")).count() > 0
+    territory = jobs.territory_load_job(spark, root)
+    conflicts = spark.read.parquet(job_dir(spark, "territory_load", root, "conflicts"))
+    flagged = {r["sto"] for r in territory.where(F.col("conflict")).select("sto").distinct().collect()}
+    assert flagged == {r["sto"] for r in conflicts.collect()} and flagged
