@@ -9,4 +9,8 @@ Every operator is a DataFrame -> DataFrame or Column -> Column function.
 
 from funnelkit.spec import ReportSpec
 
-__all__ = ["ReportSpec"]
+# Stored job outputs live under a folder named for this version, so results and stream
+# state written by another version are never read back as this version's.
+__version__ = "0.1.0"
+
+__all__ = ["ReportSpec", "__version__"]

@@ -14,6 +14,11 @@ from pyspark.sql import SparkSession
 PACKAGE_DIR = "funnelkit"
 
 
+def _layout() -> str:
+    from funnelkit import __version__
+    return f"{PACKAGE_DIR}-{__version__}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -36,4 +41,4 @@ def source_key(root: str) -> str:
 
 def job_dir(spark: SparkSession, job: str, root: str, *parts: str) -> str:
     """Folder of one job's outputs for one input folder."""
-    return "/".join([shared_dir(spark), PACKAGE_DIR, job, source_key(root), *parts])
+    return "/".join([shared_dir(spark), _layout(), job, source_key(root), *parts])
