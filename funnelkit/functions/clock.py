@@ -70,6 +70,11 @@ def business_time(ts, from_zone: str, business_zone: str = "+07:00") -> Column:
     return F.convert_timezone(F.lit(from_zone), F.lit(business_zone), _col(ts))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-time TIMESTAMP_NTZ literal, independent of the Python and session time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(day: dt.date) -> Column:
     """Midnight of a day as a TIMESTAMP_NTZ literal, for range predicates that reach the scan."""
     return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")

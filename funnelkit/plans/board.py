@@ -155,15 +155,16 @@ def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: st
 
 def scorecard_cells(card: DataFrame) -> DataFrame:
     """The scorecard in long form: one cell per row and value column, with band and row kind."""
-    col_no = F.create_map(*[x for i, c in enumerate(SCORECARD_VALUES, 1) for x in (F.lit(c), F.lit(i))])
-    header = F.create_map(*[x for c, h in zip(SCORECARD_VALUES, SCORECARD_HEADERS) for x in (F.lit(c), F.lit(h))])
-    long = card.unpivot(["row_no", "territory"], SCORECARD_VALUES, "col_name", "value")
-    no = col_no[F.col("col_name")]
+    def grp(no):
+        return "IO" if no <= 5 else "RE" if no <= 10 else "PS"
+    cells = F.array(*[
+        F.struct(F.lit(no).alias("col_no"), F.lit(grp(no)).alias("grp"), F.lit(header).alias("header"),
+                 F.col(name).alias("value"))
+        for no, (name, header) in enumerate(zip(SCORECARD_VALUES, SCORECARD_HEADERS), 1)])
+    long = card.select("row_no", "territory", F.explode(cells).alias("c")).select("row_no", "territory", "c.*")
     return long.select(
-        "row_no", "territory", row_kind(F.col("territory")).alias("row_kind"), no.alias("col_no"),
-        F.when(no <= 5, F.lit("IO")).when(no <= 10, F.lit("RE")).otherwise(F.lit("PS")).alias("grp"),
-        header[F.col("col_name")].alias("header"), "value", status_band(F.col("value")).alias("band"),
-    )
+        "row_no", "territory", row_kind(F.col("territory")).alias("row_kind"), "col_no", "grp", "header",
+        "value", status_band(F.col("value")).alias("band"))
 
 
 def report_status(area: DataFrame, branch: DataFrame, day) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.clock import ReportClock
+from funnelkit.functions.clock import ReportClock, ntz_literal
 from funnelkit.operators import orders as order_ops
 from funnelkit.operators.levels import gated_levels, headline_metrics, region_total
 from funnelkit.plans import board
@@ -63,7 +63,7 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
             _publish(board.digest(boards, headline_metrics(total), clock, spec.total_label),
                      f"{base}/digest", run_id)
         summary = board.report_status(area, branch, clock.report_date).select(
-            F.lit(clock.as_of).cast("timestamp_ntz").alias("as_of"), "report_date",
+            ntz_literal(clock.as_of).alias("as_of"), "report_date",
             F.lit(clock.period).alias("period"), F.lit(clock.day_type).alias("day_type"),
             F.lit(clock.closing).alias("closing"), "status", "area_rows", "branch_rows",
             F.when(F.col("status") == "ok", F.lit(export_rows)).otherwise(F.lit(0)).cast("long").alias("export_rows"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelkit.functions.clock import ntz_literal
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir, shared_dir
 from funnelkit.sources.tables import ORDER_MILESTONES, stream_table
@@ -145,7 +146,7 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
         carried = None
         if progress is not None:
             carried = progress.where(F.col("batch_id") < batch_id).select(F.max("max_event_ts")).first()[0]
-        carried_col = F.lit(carried).cast("timestamp_ntz") if carried is not None else None
+        carried_col = ntz_literal(carried) if carried is not None else None
         marked = ev_ops.mark_late(distinct, spec.grace_minutes, carried_col).persist()
         try:
             batch_max = marked.select(F.max("event_ts")).first()[0]
@@ -160,7 +161,7 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
         if overall is not None:
             sinks.replace_partitions(
                 session.range(1).select(F.lit(batch_id).alias("batch_id"),
-                                        F.lit(overall).cast("timestamp_ntz").alias("max_event_ts")),
+                                        ntz_literal(overall).alias("max_event_ts")),
                 paths["progress"], ["batch_id"])
             _emit_closed_days(session, paths, overall, spec)
 
@@ -176,7 +177,7 @@ def _emit_closed_days(spark: SparkSession, paths: dict[str, str], overall, spec:
     emitted = set() if closed is None else {r[0] for r in closed.select("report_date").distinct().collect()}
     close_at = F.to_timestamp_ntz(F.date_format(F.date_add(F.col(DAY_COL), 1), "yyyy-MM-dd")) + \
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(spec.grace_minutes))
-    due = [r[0] for r in accepted.select(DAY_COL).distinct().where(close_at <= F.lit(overall).cast("timestamp_ntz"))
+    due = [r[0] for r in accepted.select(DAY_COL).distinct().where(close_at <= ntz_literal(overall))
            .collect() if r[0] not in emitted]
     if due:
         counts = ev_ops.day_counts(accepted.where(F.col(DAY_COL).isin(due)), spec)
