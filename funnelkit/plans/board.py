@@ -102,8 +102,9 @@ def leaderboards(gated: DataFrame) -> DataFrame:
 
 
 def _join_lines(kind: str) -> Column:
-    picked = F.collect_list(F.when(F.col("kind") == kind, F.struct("position", "line")))
-    return F.array_join(F.transform(F.array_sort(picked), lambda x: x["line"]), "\n")
+    """The kind's lines joined by newlines in position order; '' when there are none."""
+    return F.coalesce(F.expr(
+        f"listagg(line, '\\n') WITHIN GROUP (ORDER BY position) FILTER (WHERE kind = '{kind}')"), F.lit(""))
 
 
 def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: str) -> DataFrame:
