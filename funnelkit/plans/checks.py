@@ -21,16 +21,19 @@ def _check(frame: DataFrame, name: str, passed, detail) -> DataFrame:
     return frame.select(F.lit(name).alias("check_name"), passed.alias("passed"), detail.alias("detail"))
 
 
-def consistency_checks(orders: DataFrame, dim: DataFrame, targets: DataFrame, day: dt.date, spec) -> DataFrame:
+def consistency_checks(orders: DataFrame, dim: DataFrame, targets: DataFrame, day: dt.date, spec,
+                       area: DataFrame | None = None, branch: DataFrame | None = None) -> DataFrame:
     """One row per check with passed true or false and a short detail text.
 
     area_branch_counts: the nine count sums agree between area and branch reports.
     site_scope_counts: io, re, ps sums of site counts equal the scope rows with that time on the day.
     class_bound: core + alt never exceeds the total on any area row.
     idle_sites_zero: every idle site is in the zero-filled site rows with zero counts.
+
+    A run that already holds the day's area and branch rows passes them in.
     """
-    area = area_report(orders, dim, targets, day, spec)
-    branch = branch_report(orders, dim, targets, day, spec)
+    area = area if area is not None else area_report(orders, dim, targets, day, spec)
+    branch = branch if branch is not None else branch_report(orders, dim, targets, day, spec)
     scope = scope_filter(orders, spec.scope_regions, spec.order_type)
     counts = milestone_counts(scope, day, spec.alt_patterns)
 

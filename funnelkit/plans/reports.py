@@ -40,6 +40,14 @@ def day_levels(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
     return both_levels(rows, dim, targets, F.lit(clock.period), F.lit(clock.day_type))
 
 
+def split_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(area report, branch report) views of day_levels rows, in the reports' own columns."""
+    tail = [*COUNT_COLS, "target_io", "target_re", "target_ps", "pct_io", "pct_re", "pct_ps"]
+    area = levels.where(F.col("level") == "area").select("row_no", "branch", F.col("name").alias("wok"), *tail)
+    branch = levels.where(F.col("level") == "branch").select("row_no", "branch", *tail)
+    return area, branch
+
+
 def area_report(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Per area: the day's counts by class, summed site targets and attainment, before the gate."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import ReportClock, ntz_literal
 from funnelkit.operators import orders as order_ops
-from funnelkit.operators.levels import gated_levels, headline_metrics, region_total
+from funnelkit.operators.levels import headline_metrics, region_total, target_gate
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks, require_passed
-from funnelkit.plans.reports import area_report, branch_report, latest_event_day
+from funnelkit.plans.reports import day_levels, latest_event_day, split_levels
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir
 from funnelkit.sources.tables import Tables
@@ -31,9 +31,11 @@ def _publish(df: DataFrame, path: str, run_id: str) -> None:
 def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Run the report for `as_of` (default: the closing run of the latest event day).
 
-    The area and branch reports are persisted once (a few hundred aggregated
-    rows) and reused by every output, so the order table is read once for the
-    reports and once for the export. A no-data run publishes only its status.
+    The day's area and branch rows come from one aggregate and are persisted
+    (a few hundred rows), then reused by the status, the checks and every
+    output, so the order table is read once for the reports, once for the
+    checks' direct counts and once for the export. A no-data run publishes
+    only its status.
     """
     t = Tables(spark, root)
     if as_of is None:
@@ -42,18 +44,19 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
     run_id = clock.as_of.strftime("r%Y%m%d%H%M%S")
     base = job_dir(spark, "scheduled_run", root)
 
-    area = area_report(t.orders, t.territory, t.targets, clock.report_date, spec).persist()
-    branch = branch_report(t.orders, t.territory, t.targets, clock.report_date, spec).persist()
+    levels = day_levels(t.orders, t.territory, t.targets, clock.report_date, spec).persist()
+    area, branch = split_levels(levels)
     try:
         status = board.report_status(area, branch, clock.report_date).first()
         export_rows = 0
         if status["status"] == "ok":
-            require_passed(consistency_checks(t.orders, t.territory, t.targets, clock.report_date, spec))
+            require_passed(consistency_checks(t.orders, t.territory, t.targets, clock.report_date, spec,
+                                              area, branch))
             grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, clock.report_date, spec))
             sinks.write_snapshot(grid, f"{base}/export", run_id)
             export_rows = (spark.read.option("header", True)
                            .csv(sinks.snapshot_path(f"{base}/export", run_id)).count())
-            gated = gated_levels(area, branch)
+            gated = target_gate(levels)
             total = region_total(gated.where(F.col("level") == "branch"))
             card = board.scorecard(gated, total, spec.total_label)
             boards = board.leaderboards(gated)
@@ -69,6 +72,5 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
             F.when(F.col("status") == "ok", F.lit(export_rows)).otherwise(F.lit(0)).cast("long").alias("export_rows"))
         _publish(summary, f"{base}/runs", run_id)
     finally:
-        area.unpersist()
-        branch.unpersist()
+        levels.unpersist()
     return spark.read.parquet(f"{base}/runs").where(F.col(RUN_COL) == run_id).drop(RUN_COL)
