@@ -128,3 +128,13 @@ def test_one_pass_levels_equal_separate_reports(spark, data_dir):
         two = gated_levels(area_report(orders, dim, targets, day), branch_report(orders, dim, targets, day))
         cols = one.columns
         assert normalized([tuple(r) for r in one.collect()]) == normalized([tuple(r) for r in two.select(*cols).collect()])
+
+
+def test_split_levels_equal_area_and_branch_reports(spark):
+    from funnelkit.plans.reports import day_levels, split_levels
+    from funnelkit.testing.compare import normalized
+    orders, dim, targets = frames(spark)
+    area, branch = split_levels(day_levels(orders, dim, targets, DAY))
+    for got, want in ((area, area_report(orders, dim, targets, DAY)), (branch, branch_report(orders, dim, targets, DAY))):
+        assert got.columns == want.columns
+        assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
