@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import on_day
-from funnelkit.operators.funnel import idle_sites, milestone_counts, scope_filter, zero_fill_from_counts, dimension_sites
+from funnelkit.operators.funnel import (
+    dimension_sites, idle_sites, milestone_counts, scope_filter, zero_fill_from_counts,
+)
 from funnelkit.plans.reports import area_report, branch_report
 from funnelkit.spec import COUNT_COLS, GROUP_KEYS, MILESTONE_TS, MILESTONES
 
