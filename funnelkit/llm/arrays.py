@@ -101,3 +101,17 @@ def words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray
     last[inner] = True
     end = np.flatnonzero(last & ~space) + 1
     return start, end, np.searchsorted(borders, start, "right") - 1
+
+
+def pair_ranks(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of pairs of numbers below 2**21, and their order, by one sort of packed integers.
+
+    Takes fewer than 2**21 pairs; equal pairs get equal ranks.
+    """
+    packed = np.sort((first.astype(np.uint64) << np.uint64(43)) | (second.astype(np.uint64) << np.uint64(22))
+                     | np.arange(len(first), dtype=np.uint64))
+    order = (packed & np.uint64((1 << 22) - 1)).astype(np.int64)
+    value = packed >> np.uint64(22)
+    ranks = np.empty(len(first), np.int64)
+    ranks[order] = np.cumsum(np.append(False, value[1:] != value[:-1])[:len(first)])
+    return ranks, order

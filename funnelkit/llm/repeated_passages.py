@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.arrays import BYTE_VALUES, RollingHash, blocks, mix, text_bytes
+from funnelkit.llm.arrays import BYTE_VALUES, RollingHash, blocks, mix, pair_ranks, text_bytes
 from funnelkit.sources.storage import shared_dir
 
 GRAM = 73
@@ -88,17 +88,6 @@ def _name_stretches(length: int):
     return run
 
 
-def _pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Ranks of pairs of ranks below 2**21, by one sort of packed integers."""
-    packed = np.sort((first.astype(np.uint64) << np.uint64(43)) | (second.astype(np.uint64) << np.uint64(22))
-                     | np.arange(len(first), dtype=np.uint64))
-    place = (packed & np.uint64((1 << 22) - 1)).astype(np.int64)
-    value = packed >> np.uint64(22)
-    ranks = np.empty(len(first), np.int64)
-    ranks[place] = np.cumsum(np.concatenate([[False], value[1:] != value[:-1]]))
-    return ranks
-
-
 def _shifted(ranks: np.ndarray, by: int) -> np.ndarray:
     out = np.zeros_like(ranks)
     out[:len(ranks) - by] = ranks[by:]
@@ -114,16 +103,16 @@ def equal_windows(data: np.ndarray, start: np.ndarray, copies: np.ndarray, lengt
     data = np.concatenate([data, np.zeros(length, np.uint8)])
     byte = data.astype(np.int64)
     two = byte * 256 + _shifted(byte, 1)
-    four = _pair_ranks(two, _shifted(two, 2))
-    eight = _pair_ranks(four, _shifted(four, 4))
-    head = _pair_ranks(eight, _shifted(eight, 8))
+    four = pair_ranks(two, _shifted(two, 2))[0]
+    eight = pair_ranks(four, _shifted(four, 4))[0]
+    head = pair_ranks(eight, _shifted(eight, 8))[0]
 
     sample = np.flatnonzero(np.isin(np.arange(len(data)) % PERIOD, COVER))
     ranks, depth = head.copy(), PERIOD
     goal = (length - PERIOD) // PERIOD * PERIOD
     while depth < goal:
         step = min(depth, goal - depth)
-        ranks[sample] = _pair_ranks(ranks[sample], _shifted(ranks, step)[sample])
+        ranks[sample] = pair_ranks(ranks[sample], _shifted(ranks, step)[sample])[0]
         depth += step
     tails = [*range(depth, length - 7, 8), length - 8]
 
