@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.text import BLANKS, whole, word_list
+from funnelkit.llm.text import BLANKS, once, whole, word_list
 from funnelkit.sources.storage import shared_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -36,8 +36,8 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     text = whole()
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     first = docs.withColumns({
-        "_words": F.transform(word_list(text), lambda w: F.xxhash64(w)),
-        "_lines": lines,
+        "_words": once(F.transform(word_list(text), lambda w: F.xxhash64(w))),
+        "_lines": once(lines),
         "word_chars": F.char_length(F.translate(text, BLANKS, "")).cast("long"),
         "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long"),
     })
@@ -45,12 +45,12 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     second = first.withColumns({
         "n_words": F.size("_words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": F.when(F.size("_words") < 4, F.array().cast("array<bigint>")).otherwise(
-            F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2)))),
+        "_windows": once(F.when(F.size("_words") < 4, F.array().cast("array<bigint>")).otherwise(
+            F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2))))),
     }).drop("_words", "_lines")
-    third = second.withColumn("_sorted", F.when(
+    third = second.withColumn("_sorted", once(F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("_windows")
+        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))).drop("_windows")
     near = lambda i: F.get("_sorted", i)["h"]
     repeated = F.filter("_sorted", lambda x, i: x["h"].eqNullSafe(near(i - 1)) | x["h"].eqNullSafe(near(i + 1)))
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.text import whole
+from funnelkit.llm.text import once, whole
 
 RULES_VERSION = "1"
 #: Patterns by kind; a match counts if the given group has at least so many characters.
@@ -57,9 +57,9 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None) -> tuple[DataFrame, D
         new = new.join(known, "blob", "left_anti")
     new = new.dropDuplicates(["blob"])
     every = F.sort_array(F.concat(*(spans(F.col("text"), kind) for kind in RULES)))
-    added = new.select("blob", F.lit(RULES_VERSION).alias("rules"), every.alias("findings"))
+    added = new.select("blob", F.lit(RULES_VERSION).alias("rules"), once(every).alias("findings"))
     found = added.select("blob", "findings") if ledger is None else added.select("blob", "findings").unionByName(known)
-    return named.join(found.where(F.size("findings") > 0), "blob", "left").withColumn(
+    return named.join(found, "blob", "left").withColumn(
         "findings", F.coalesce("findings", F.array().cast(SPAN))), added
 
 

@@ -25,3 +25,12 @@ def word_list(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(BLANKS))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, GAP))).cast("long")
+
+
+def once(column: Column) -> Column:
+    """The column, kept from being copied into every filter and expression that uses it.
+
+    Spark moves filters below the columns they read by copying those columns' expressions, inside
+    element-wise functions even once per element. It never does so for values tied to their row.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)

@@ -53,25 +53,33 @@ class Ftrl:
         self.n[at] = n + slope * slope
 
 
-def train(labelled: DataFrame) -> dict[int, float]:
+def train(labelled: DataFrame, passes: int = 3) -> dict[int, float]:
     """Weights other than zero by slot, from rows (text, label 0 or 1) in the order of `place`.
 
-    The rows stream through one task, which holds the model and one batch; callers bound their number.
+    Features are made in parallel. One task then learns from them, as the method is sequential; it
+    holds every row's slots (about 6 KB), so callers bound the number of rows.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Ftrl()
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             row, slot = features(block.column("text"))
             pairs = np.unique(row * SLOTS + slot)
             ends = np.searchsorted(pairs, np.arange(len(block) + 1) * SLOTS)
-            for i, label in enumerate(block.column("label").to_pylist()):
-                model.learn(np.append(pairs[ends[i]:ends[i + 1]] % SLOTS, BIAS), label)
+            slots = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((pairs % SLOTS).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([block.column("place"), block.column("label"), slots], ["place", "label", "slots"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(np.append(slots.values.to_numpy(), BIAS), label.as_py())
+                for batch in batches for slots, label in zip(batch.column("slots"), batch.column("label"), strict=True)]
+        model = Ftrl()
+        for _ in range(passes):
+            for slots, label in rows:
+                model.learn(slots, label)
         weight = model.weights(np.arange(SLOTS + 1))
         at = np.flatnonzero(weight)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weight[at])], ["slot", "weight"])
 
-    one = labelled.repartition(1).sortWithinPartitions("place").select("text", "label")
-    return {r.slot: r.weight for r in one.mapInArrow(run, "slot long, weight double").collect()}
+    prepared = labelled.select("place", "label", "text").mapInArrow(prepare, "place long, label int, slots array<int>")
+    return {r.slot: r.weight for r in prepared.repartition(1).sortWithinPartitions("place").mapInArrow(learn, "slot long, weight double").collect()}
 
 
 def add_scores(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
@@ -105,8 +113,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, p
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
               .withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(fit_rows))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
-    weights = train(labelled.withColumn("place", F.struct("pass", "place")))
+    weights = train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), passes)
     return add_scores(docs, weights).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
