@@ -6,7 +6,8 @@ k - 1 longer than the shortest safe length. Texts whose prefix promises many cha
 a longer prefix and a higher k, so few false pairs are left to verify.
 
 Groups of thousands of near copies are not expanded into all pairs. First every text under an
-n-gram is tried with one leader only; verified links form components. Then only pairs whose
+n-gram is tried with one leader only, the text with the fewest n-grams of its own, which most copies
+resemble; verified links form components. Then only pairs whose
 components differ are tried, which finds every link that could still join anything.
 """
 
@@ -51,7 +52,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def slot_classes(docs: DataFrame, size: int) -> np.ndarray:
-    """How much commoner than average each of SLOTS n-gram slots is, as a power of two up to 15.
+    """How much commoner than chance each of SLOTS n-gram slots is: 0 for rare ones, then a power of two.
 
     Counts cover every text. The result has one byte per slot whatever the corpus.
     """
@@ -73,7 +74,8 @@ def slot_classes(docs: DataFrame, size: int) -> np.ndarray:
     shape = "chunk int, counts binary"
     rows = docs.select("text").mapInArrow(count, shape).repartition("chunk").mapInArrow(add, shape).collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows)]) if rows else np.zeros(SLOTS, np.int64)
-    return np.clip(np.log2(np.maximum(counts, 1) / max(counts.mean(), 1)), 0, 15).astype(np.uint8)
+    noise = 3 * np.sqrt(max(counts.mean(), 1))
+    return np.clip(1 + np.log2(np.maximum(counts - counts.mean(), 1) / noise), 0, 15).astype(np.uint8)
 
 
 def needed(n: int, percent: int) -> int:
@@ -85,7 +87,7 @@ def _prefixes(size: int, percent: int, classes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = classes.value
         for block in blocks(batches, "text"):
-            grams, matches = [], []
+            grams, facts = [], []
             for state in shingles(block.column("text"), size):
                 rank = common[(state & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.uint64)
                 ordered = distinct((rank << np.uint64(60)) | (state >> np.uint64(4)))
@@ -93,27 +95,34 @@ def _prefixes(size: int, percent: int, classes):
                 base = n - needed(n, percent) + 1
                 cost = (1 << (ordered[:base] >> np.uint64(60)).astype(np.int64)).sum() if n else 0
                 match = max(1, min(MOST_NEEDED, needed(n, percent), int(np.log2(cost + 1)) + 1))
-                matches.append(match)
+                facts.append((match, n, int(np.searchsorted(ordered, np.uint64(1 << 60)))))
                 grams.append(ordered[:min(n, base + match - 1)].view(np.int64))
             borders = np.cumsum([0, *map(len, grams)])
-            level = np.concatenate([np.maximum(1, np.arange(len(g)) - len(g) + 1 + m) for g, m in zip(grams, matches, strict=True)] or [[]])
+            place = np.arange(borders[-1]) - np.repeat(borders[:-1], np.diff(borders))
+            matches, n, rare = np.array(facts).T
             yield pa.RecordBatch.from_arrays(
-                [block.column("text_id"), pa.array(matches, pa.int32()),
+                [block.column("text_id"), pa.array(matches), pa.array(n), pa.array(rare),
                  pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays(
-                     [pa.array(np.concatenate(grams)), pa.array(level.astype(np.int32))], ["gram", "level"]))],
-                ["text_id", "matches", "grams"])
+                     [pa.array(np.concatenate(grams)), pa.array(place)], ["gram", "place"]))],
+                ["text_id", "matches", "n", "rare", "grams"])
     return run
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], leaders: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts under one n-gram, from rows sorted by n-gram and group: with the first text, or between groups."""
+def _pairs(batches: Iterator[pa.RecordBatch], leaders: bool, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts under one n-gram, from rows sorted by n-gram and group: with the first text, or between groups.
+
+    A pair must still be able to share enough from this n-gram on, given both sizes and places. So a
+    text full of n-grams of its own, which stand first, meets nobody.
+    """
     def emit(a: np.ndarray, b: np.ndarray, rows: dict) -> pa.RecordBatch:
         need = np.minimum(rows["matches"][a], rows["matches"][b])
-        near = np.maximum(rows["level"][a], rows["level"][b]) <= need
+        n = rows["n"]
+        share = -(-percent * (n[a] + n[b]) // (100 + percent))
+        near = np.minimum(n[a] - rows["place"][a], n[b] - rows["place"][b]) > share - need
         x, y = rows["text_id"][a[near]], rows["text_id"][b[near]]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(need[near])], ["a", "b", "need"])
 
-    names = ["gram", "group", "text_id", "matches", "level"]
+    names = ["gram", "group", "text_id", "matches", "n", "place"]
     held = None
     for batch in batches:
         rows = {k: batch.column(k).to_numpy() for k in names}
@@ -199,15 +208,15 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_
     shared_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64(whole()).alias("text_id"), "text")
     classes = docs.sparkSession.sparkContext.broadcast(slot_classes(docs, size))
-    prefixes = (texts.mapInArrow(_prefixes(size, percent, classes), "text_id long, matches int, grams array<struct<gram:long,level:int>>")
-                .dropDuplicates(["text_id"]).select("text_id", "matches", F.inline("grams")))
+    prefixes = (texts.mapInArrow(_prefixes(size, percent, classes), "text_id long, matches long, n long, rare long, grams array<struct<gram:long,place:long>>")
+                .dropDuplicates(["text_id"]).select("text_id", "matches", "n", "rare", F.inline("grams")))
 
     def candidates(rows: DataFrame, leaders: bool) -> DataFrame:
-        ordered = rows.repartition("gram").sortWithinPartitions("gram", "group", "text_id").select("gram", "group", "text_id", "matches", "level")
-        found = ordered.mapInArrow(lambda batches: _pairs(batches, leaders), "a long, b long, need int")
+        ordered = rows.repartition("gram").sortWithinPartitions("gram", "group", "text_id").select("gram", "group", "text_id", "matches", "n", "place")
+        found = ordered.mapInArrow(lambda batches: _pairs(batches, leaders, percent), "a long, b long, need long")
         return found.groupBy("a", "b", "need").count().where("count >= need").select("a", "b")
 
-    first = verified(texts, candidates(prefixes.withColumn("group", F.col("text_id")), True), size, percent)
+    first = verified(texts, candidates(prefixes.withColumn("group", F.col("rare")), True), size, percent)
     groups = components(first)
     known = prefixes.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
     second = verified(texts, candidates(known, False), size, percent)
