@@ -26,6 +26,8 @@ from funnelkit.sources.storage import shared_dir
 
 SLOTS = 1 << 20
 CHUNKS = 64
+#: Shared n-grams asked for in a prefix, at most; also at most one for each hundred of a text, as every
+#: further one lets in pairs that differ a little more before they are counted.
 MOST_NEEDED = 8
 #: Pairs up to this number (16 bytes each) are sent to the texts; more are joined by shuffling.
 SMALL_PAIRS = 500_000
@@ -94,7 +96,7 @@ def _prefixes(size: int, percent: int, classes):
                 n = len(ordered)
                 base = n - needed(n, percent) + 1
                 cost = (1 << (ordered[:base] >> np.uint64(60)).astype(np.int64)).sum() if n else 0
-                match = max(1, min(MOST_NEEDED, needed(n, percent), int(np.log2(cost + 1)) + 1))
+                match = max(1, min(MOST_NEEDED, n // 100, int(np.log2(cost + 1)) + 1))
                 facts.append((match, n, int(np.searchsorted(ordered, np.uint64(1 << 60)))))
                 grams.append(ordered[:min(n, base + match - 1)].view(np.int64))
             borders = np.cumsum([0, *map(len, grams)])
