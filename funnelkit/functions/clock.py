@@ -56,7 +56,7 @@ def report_bounds(as_of, spec: ReportSpec = DEFAULT_SPEC) -> Column:
     They only label a report; no count is filtered by them.
     """
     a = _col(as_of)
-    start = F.date_trunc("day", a)
+    start = F.to_date(a).cast("timestamp_ntz")
     end = start + F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))
     return F.struct(start.alias("start"), label_time(a, spec).alias("label"), end.alias("end"))
 

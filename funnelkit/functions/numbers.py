@@ -51,12 +51,12 @@ def round_half_up(c, scale: int = 0) -> Column:
 
 
 def number_text(c) -> Column:
-    """A number as display text: whole values without a decimal part, others in shortest form."""
+    """A number as display text: whole values without a decimal part, others with up to ten places, never an exponent."""
     c = _col(c)
     whole = F.floor(c).cast("bigint").cast("string")
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
         c == F.floor(c), whole
-    ).otherwise(c.cast("string"))
+    ).otherwise(F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", ""))
 
 
 def attainment(actual, target) -> Column:

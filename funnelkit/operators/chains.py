@@ -25,7 +25,7 @@ def chain_links(orders: DataFrame) -> DataFrame:
         "order_id", F.col("_pid").alias("parent"))
 
 
-def order_chain_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
+def order_chain_roots(orders: DataFrame) -> DataFrame:
     """root_id and depth per order; orders on or leading into a cycle get NULLs.
 
     Rounds stop once no unresolved order resolves in a round: while a chain
@@ -42,9 +42,7 @@ def order_chain_roots(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         up = state.select(F.col("order_id").alias("_up_id"), F.col("anc").alias("_up_anc"),
                           F.col("dist").alias("_up_dist"), F.col("done").alias("_up_done"))
         todo = state.where(~F.col("done"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.numbers import attainment, headline_ratio, round_half_even
+from funnelkit.functions.numbers import attainment, headline_ratio
 from funnelkit.operators.targets import attach_territory_and_targets
 from funnelkit.spec import COUNT_COLS, MILESTONES, PCT_COLS, TARGET_COLS
 
@@ -13,6 +13,11 @@ LEVEL_AREA = "wok"
 LEVEL_BRANCH = "branch"
 
 
+def exact_whole_sum(target: Column) -> Column:
+    """Sum rounded half even to a whole number; added as decimals, so row order never tips a tie."""
+    return F.bround(F.sum(target.cast("decimal(28,8)")), 0).cast("double")
+
+
 def level_rollup(paired: DataFrame, level: str, part_cols: list[str]) -> DataFrame:
     """Sum paired site rows per level value (within each part).
 
@@ -25,7 +30,7 @@ def level_rollup(paired: DataFrame, level: str, part_cols: list[str]) -> DataFra
     if level == LEVEL_AREA:
         aggs.append(F.min("_x_branch").alias("branch"))
     aggs += [F.sum(c).cast("long").alias(c) for c in COUNT_COLS]
-    aggs += [round_half_even(F.sum(f"_t_{m}")).alias(f"target_{m}") for m in MILESTONES]
+    aggs += [exact_whole_sum(F.col(f"_t_{m}")).alias(f"target_{m}") for m in MILESTONES]
     rolled = paired.groupBy(*keys).agg(*aggs)
     pct = [attainment(F.col(f"{m}_core"), F.col(f"target_{m}")).alias(f"pct_{m}") for m in MILESTONES]
     return rolled.select("*", *pct)
@@ -115,7 +120,7 @@ def both_levels(site_rows: DataFrame, dim: DataFrame, targets: DataFrame, period
     paired = attach_territory_and_targets(site_rows, dim, targets, period, day_type)
     aggs = [F.min("_x_branch").alias("_area_branch")]
     aggs += [F.sum(c).cast("long").alias(c) for c in COUNT_COLS]
-    aggs += [round_half_even(F.sum(f"_t_{m}")).alias(f"target_{m}") for m in MILESTONES]
+    aggs += [exact_whole_sum(F.col(f"_t_{m}")).alias(f"target_{m}") for m in MILESTONES]
     rolled = paired.groupingSets([[*part_cols, "wok"], [*part_cols, "branch"]], *part_cols, "wok", "branch").agg(
         *aggs, F.grouping("wok").alias("_is_branch"))
     is_branch = F.col("_is_branch") == 1

@@ -119,34 +119,25 @@ def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: st
         "position", "line")
     att = {m: F.coalesce(F.concat(number_text(F.col(f"{m}_attainment")), F.lit("%")), F.lit("n/a"))
            for m in ("io", "ps")}
+    row = lambda kind, text: F.struct(F.lit(kind).alias("kind"), F.lit(0).alias("position"), text.alias("line"))
+    reached = lambda m, what: F.concat(
+        F.lit(f"{label}: "), F.col(f"total_{m}").cast("string"), F.lit(f" orders {what}, target "),
+        F.coalesce(number_text(f"target_{m}"), F.lit("none")), F.lit(", reached "), att[m])
     head = headline.select(F.array(
-        F.struct(F.lit("io_headline").alias("kind"), F.lit(0).alias("position"), F.concat(
-            F.lit(f"\U0001F4CC {label} Today : "), F.col("total_io").cast("string"), F.lit(" IO ("),
-            number_text("target_io"), F.lit(" | "), F.col("total_io").cast("string"), F.lit(" | "),
-            att["io"], F.lit(")")).alias("line")),
-        F.struct(F.lit("ps_headline").alias("kind"), F.lit(0).alias("position"), F.concat(
-            F.lit(f"\U0001F4CC {label} : "), F.col("total_ps").cast("string"), F.lit(" PS ("),
-            number_text("target_ps"), F.lit(" | "), F.col("total_ps").cast("string"), F.lit(" | "),
-            att["ps"], F.lit(")")).alias("line")),
-        F.struct(F.lit("conversion").alias("kind"), F.lit(0).alias("position"), F.concat(
-            F.lit(f"\U0001F510 {label} PS per IO : "),
-            F.coalesce(F.concat(F.format_string("%.2f", F.col("ps_per_io")), F.lit("%")), F.lit("n/a"))
-        ).alias("line")),
+        row("io_headline", reached("io", "entered")), row("ps_headline", reached("ps", "in service")),
+        row("conversion", F.concat(F.lit("In service per order entered: "), F.coalesce(
+            F.concat(F.format_string("%.2f", F.col("ps_per_io")), F.lit("%")), F.lit("n/a")))),
     ).alias("h")).select(F.explode("h").alias("h")).select("h.*")
     kinds = ["io_headline", "ps_headline", "conversion",
              "io_branch_board", "io_area_board", "ps_branch_board", "ps_area_board"]
     folded = board_lines.unionByName(head).groupBy().agg(*[_join_lines(k).alias(k) for k in kinds])
-    when = f"{clock.report_date.isoformat()} (Closing)" if clock.closing else \
-        f"{clock.label.strftime('%Y-%m-%d %H:%M:%S')} WIB"
-    title = f"\U0001F4CA Hourly Sales Performance\n\U0001F5D3 {when}"
-    message = F.concat_ws(
-        "\n\n", F.lit(title), F.lit("IO PERFORMANCE"), F.col("io_headline"),
-        F.concat(F.lit("Branch rank (Trg | Act | %Ach)\n"), F.col("io_branch_board")),
-        F.concat(F.lit("WOK rank (Trg | Act | %Ach)\n"), F.col("io_area_board")),
-        F.lit("PS PERFORMANCE"), F.col("ps_headline"), F.col("conversion"),
-        F.concat(F.lit("Branch rank (Trg | Act | %Ach)\n"), F.col("ps_branch_board")),
-        F.concat(F.lit("WOK rank (Trg | Act | %Ach)\n"), F.col("ps_area_board")),
-    )
+    state = "final" if clock.closing else f"as of {clock.label.strftime('%H:%M')}"
+    title = f"Order funnel of {clock.report_date.isoformat()}, {state}"
+    sections = [F.lit(title), F.col("io_headline"), F.col("ps_headline"), F.col("conversion")]
+    for level, plural in (("branch", "Branches"), ("area", "Areas")):
+        for milestone, what in (("io", "orders entered"), ("ps", "orders in service")):
+            sections.append(F.concat(F.lit(f"{plural} by {what} (target | actual | share)\n"), F.col(f"{milestone}_{level}_board")))
+    message = F.concat_ws("\n\n", *sections)
     return folded.select(
         F.lit(clock.report_date).alias("report_date"), F.lit(clock.closing).alias("closing"),
         F.lit(title).alias("title"), "io_headline", "ps_headline", "conversion",

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,16 +123,6 @@ def multi_region_area_reports_job(spark: SparkSession, root: str, day=None, alia
     return multi_region_area_reports(t.orders, t.territory, t.targets, resolve_day(t, day), aliases, spec)
 
 
-def report_backfill_frame(spark: SparkSession, root: str, first=None, last=None,
-                          spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    t = Tables(spark, root)
-    if first is None or last is None:
-        lo, hi = event_date_range(t.orders)
-        first, last = first or lo, last or hi
-    return report_backfill(t.orders, t.territory, t.targets, first, last, spec)
-
-
-
 # ---- scope, counts and lookups ------------------------------------------------------------
 
 def in_scope_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -318,7 +307,7 @@ def daily_detail_history_job(spark: SparkSession, root: str, first=None, last=No
     t = Tables(spark, root)
     first, last = _range(t, first, last)
     rows = order_ops.daily_detail_history(t.orders, first, last, spec)
-    path = job_dir(spark, "daily_detail_history", root)
+    path = job_dir(spark, "daily_detail_history", root, spec=spec)
     sinks.replace_partitions(rows, path, ["report_date"])
     stored = spark.read.parquet(path)
     return stored.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(
@@ -332,50 +321,26 @@ def report_backfill_job(spark: SparkSession, root: str, first=None, last=None,
                         spec: ReportSpec = DEFAULT_SPEC, chunk_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
     """Area reports for every day of a range, stored by report_date.
 
-    The orders are scanned and aggregated once (per site group and day) and
-    that small aggregate is checkpointed to the shared folder; chunks of days
-    are then built from it and written one by one. Days already stored are
-    skipped, so a restart after a stop completes only the missing days, and
-    each chunk replaces exactly its own day partitions.
+    The orders are aggregated per site group and day, and that small aggregate is checkpointed to
+    the shared folder; chunks of days are then built from it and written one by one. Every run
+    rebuilds all days of its range, so orders that came late reach days stored before; a run that
+    was stopped is simply run again.
     """
     t = Tables(spark, root)
     first, last = _range(t, first, last)
     shared_dir(spark)
-    path = job_dir(spark, "report_backfill", root)
-    done = stored_days(spark, path)
-    missing = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    missing = [d for d in missing if d not in done]
-    aggregate = roster_and_daily_aggregate(t.orders, spec).checkpoint() if missing else None
-    for lo, hi in _chunks(missing, chunk_days):
-        part = report_backfill(t.orders, t.territory, t.targets, lo, hi, spec, aggregate)
-        part = part.where(F.col("report_date").isin([d for d in missing if lo <= d <= hi]))
-        sinks.replace_partitions(part, path, ["report_date"])
+    path = job_dir(spark, "report_backfill", root, spec=spec)
+    aggregate = roster_and_daily_aggregate(t.orders, spec).checkpoint()
+    for offset in range(0, (last - first).days + 1, chunk_days):
+        lo = first + dt.timedelta(days=offset)
+        hi = min(last, lo + dt.timedelta(days=chunk_days - 1))
+        sinks.replace_partitions(report_backfill(t.orders, t.territory, t.targets, lo, hi, spec, aggregate), path, ["report_date"])
     stored = spark.read.parquet(path)
     return stored.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(
         "report_date", "row_no", "branch", "wok", *COUNT_COLS,
         "target_io", "target_re", "target_ps", "pct_io", "pct_re", "pct_ps")
 
 
-def stored_days(spark: SparkSession, path: str) -> set:
-    """Report dates already stored under `path` (partition listing only); empty when none."""
-    try:
-        return {r[0] for r in spark.read.parquet(path).select("report_date").distinct().collect()}
-    except AnalysisException:
-        return set()
-
-
-def _chunks(days, size):
-    """Consecutive runs of missing days, cut into pieces of at most `size` days."""
-    run = []
-    for d in days:
-        if run and ((d - run[-1]).days != 1 or len(run) >= size):
-            yield run[0], run[-1]
-            run = []
-        run.append(d)
-    if run:
-        yield run[0], run[-1]
-
-
 # ---- export and the scheduled run ----------------------------------------------------------
 
 def daily_detail_export_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -383,7 +348,7 @@ def daily_detail_export_job(spark: SparkSession, root: str, day=None, spec: Repo
     t = Tables(spark, root)
     d = resolve_day(t, day)
     grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, d, spec))
-    sinks.write_snapshot(grid, job_dir(spark, "daily_export", root), d.strftime("d%Y%m%d"))
+    sinks.write_snapshot(grid, job_dir(spark, "daily_export", root, spec=spec), d.strftime("d%Y%m%d"))
     return grid
 
 

@@ -42,7 +42,7 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
         as_of = ReportClock.for_day(latest_event_day(t.orders), spec).as_of
     clock = ReportClock.at(as_of, spec)
     run_id = clock.as_of.strftime("r%Y%m%d%H%M%S")
-    base = job_dir(spark, "scheduled_run", root)
+    base = job_dir(spark, "scheduled_run", root, spec=spec)
 
     levels = day_levels(t.orders, t.territory, t.targets, clock.report_date, spec).persist()
     area, branch = split_levels(levels)

@@ -31,8 +31,3 @@ def jdbc_source(spark: SparkSession, url: str, table: str, partition_col: str,
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.load()
-
-
-def parameterized_query(spark: SparkSession, sql: str, args: dict) -> DataFrame:
-    """Run SQL with named parameters bound by Spark, never by string formatting."""
-    return spark.sql(sql, args=args)

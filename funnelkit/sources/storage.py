@@ -39,6 +39,7 @@ def source_key(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, root: str, *parts: str) -> str:
-    """Folder of one job's outputs for one input folder."""
-    return "/".join([shared_dir(spark), _layout(), job, source_key(root), *parts])
+def job_dir(spark: SparkSession, job: str, root: str, *parts: str, spec: object = None) -> str:
+    """Folder of one job's outputs for one input folder and report specification."""
+    key = source_key(root) if spec is None else f"{source_key(root)}-{source_key(repr(spec))}"
+    return "/".join([shared_dir(spark), _layout(), job, key, *parts])

@@ -49,7 +49,7 @@ def closing_area_reports_job(spark: SparkSession, root: str, spec: ReportSpec =
     """Closed days' area reports from the stored closed counts, stored by report_date."""
     paths = pipelines.run_day_closing(spark, root, spec)
     report = closing_area_reports(spark, root, paths["closed"], spec)
-    out = job_dir(spark, f"closing_reports_{pipelines.STATE_VERSION}", root)
+    out = job_dir(spark, f"closing_reports_{pipelines.STATE_VERSION}", root, spec=spec)
     sinks.replace_partitions(report, out, ["report_date"])
     return spark.read.parquet(out).select(
         "report_date", "row_no", "branch", "wok", *COUNT_COLS,

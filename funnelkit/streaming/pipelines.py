@@ -79,8 +79,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ---- live counts (and the ingested event table) ---------------------------------------------
 
-def live_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    base = job_dir(spark, f"live_{STATE_VERSION}", root)
+def live_paths(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, str]:
+    base = job_dir(spark, f"live_{STATE_VERSION}", root, spec=spec)
     return {k: f"{base}/{k}" for k in ("events", "counts", "area_report", "_checkpoint")}
 
 
@@ -92,7 +92,7 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
     and their partitions replaced in the counts table, and the live area
     report is rebuilt from the stored counts.
     """
-    paths = live_paths(spark, root)
+    paths = live_paths(spark, root, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -103,7 +103,10 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
         counts = ev_ops.day_counts(stored, spec)
         sinks.replace_partitions(counts, paths["counts"], ["report_date"])
         from funnelkit.streaming.reports import live_area_report
-        report = live_area_report(session, root, paths["counts"], area_day, spec)
+        day = area_day or read_stored(session, paths["events"], STORED_EVENTS).select(F.max(DAY_COL)).first()[0]
+        if day is None:
+            return
+        report = live_area_report(session, root, paths["counts"], day, spec)
         report.write.mode("overwrite").parquet(paths["area_report"])
 
     _run(stream_table(spark, root, "order_milestones", max_files_per_trigger), handle, paths["_checkpoint"])
@@ -112,8 +115,8 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
 
 # ---- day closing -----------------------------------------------------------------------------
 
-def closing_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    base = job_dir(spark, f"closing_{STATE_VERSION}", root)
+def closing_paths(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, str]:
+    base = job_dir(spark, f"closing_{STATE_VERSION}", root, spec=spec)
     return {k: f"{base}/{k}" for k in ("accepted", "late", "progress", "closed", "_checkpoint")}
 
 
@@ -129,19 +132,12 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
     are closed: their counts are written to `closed` once (replaying a batch
     rewrites the same partition with the same rows).
     """
-    paths = closing_paths(spark, root)
+    paths = closing_paths(spark, root, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         distinct = batch.select(*EVENT_COLS).dropDuplicates(["event_id"])
         days = _batch_days(distinct)
-        # A redelivery is an exact copy: it cannot move the maximum, and only scope
-        # events are stored, so deduplicating against stored scope events suffices.
-        for name in ("accepted", "late"):
-            stored = _read_or_none(session, paths[name])
-            if stored is not None and days:
-                distinct = distinct.join(stored.where(F.col(DAY_COL).isin(days)).select("event_id"),
-                                         "event_id", "left_anti")
         progress = _read_or_none(session, paths["progress"])
         carried = None
         if progress is not None:
@@ -153,9 +149,18 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
             overall = max([x for x in (carried, batch_max) if x is not None], default=None)
             tagged = marked.withColumn(DAY_COL, F.to_date("event_ts"))
             scoped = ev_ops.scope_events(tagged, spec)
+            # Lateness is settled above on the whole batch, so a batch replayed after a stop marks every
+            # event as before; only then are events left out that an earlier delivery has stored.
+            for name in ("accepted", "late"):
+                stored = _read_or_none(session, paths[name])
+                if stored is not None and days:
+                    scoped = scoped.join(stored.where(F.col(DAY_COL).isin(days)).select("event_id"), "event_id", "left_anti")
+            scoped = scoped.select(*EVENT_COLS, "late", DAY_COL).persist()
+            scoped.count()
             for name, keep in (("accepted", ~F.col("late")), ("late", F.col("late"))):
                 (scoped.where(keep).drop("late").hint("rebalance", DAY_COL)
                  .write.mode("append").partitionBy(DAY_COL).parquet(paths[name]))
+            scoped.unpersist()
         finally:
             marked.unpersist()
         if overall is not None:

@@ -102,3 +102,15 @@ def test_run_calendar_matches_python_clock(spark):
         c = ReportClock.at(r["as_of"])
         assert (r["report_date"], r["period"], r["day_type"], r["closing"], r["label_time"]) == \
             (c.report_date, c.period, c.day_type, c.closing, c.label)
+
+
+def test_number_text_has_no_exponent(spark):
+    rows = spark.createDataFrame([(12345678.5, "12345678.5"), (0.0005, "0.0005"), (3.0, "3"), (None, None), (-0.1, "-0.1")], "x double, said string")
+    assert rows.where(~number_text("x").eqNullSafe(F.col("said"))).count() == 0
+
+
+def test_target_sums_do_not_depend_on_row_order(spark):
+    from funnelkit.operators.levels import exact_whole_sum
+    parts = [0.1, 0.2, 0.3, 0.7, 1.1, 1.3, 1.2, 1.6]  # 6.5 exactly
+    for order in (parts, parts[::-1], sorted(parts, key=lambda x: x * 7 % 1)):
+        assert spark.createDataFrame([(x,) for x in order], "x double").coalesce(1).agg(exact_whole_sum(F.col("x"))).first()[0] == 6.0

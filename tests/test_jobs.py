@@ -117,7 +117,7 @@ def test_attainment_history_days_equal_gated_day_levels(spark, data_dir):
         assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
 
 
-def test_backfill_restart_completes_missing_days_only(spark, data_dir):
+def test_backfill_over_stored_days_gives_every_day_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     partial = jobs.report_backfill_job(spark, root, first="2024-06-20", last="2024-06-22", chunk_days=1)
     n_partial = partial.count()
