@@ -62,8 +62,9 @@ def test_backfill_days_equal_single_day_reports(spark, data_dir):
         one = jobs.area_report_job(spark, root, day=d)
         day_rows = filled.where(F.col("report_date") == d).drop("report_date").select(*one.columns)
         assert normalized([tuple(r) for r in day_rows.collect()]) == normalized([tuple(r) for r in one.collect()])
+    before = filled.count()  # read now, as a new run replaces the stored days
     again = jobs.report_backfill_job(spark, root, first="2024-06-28", last="2024-06-30")
-    assert again.count() == filled.count()
+    assert again.count() == before
 
 
 def test_scheduled_run_repeats_and_no_data(spark, data_dir):
