@@ -26,9 +26,9 @@ from funnelkit.llm.text import whole
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments a task remembers before it starts anew.
-MOST_SEGMENTS = 400_000
+MOST_SEGMENTS = 200_000
 #: Characters indexed at once; a longer segment is indexed alone.
-MOST_INDEXED = 1 << 20
+MOST_INDEXED = 1 << 18
 #: Longer segments are merged one by one.
 LONG = 100
 
@@ -92,7 +92,7 @@ def occurrences(chars: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
     first, last = search(False), search(True)
     count = last - first
-    piece = np.repeat(np.arange(len(wanted)), count)
+    piece = np.repeat(np.arange(len(wanted), dtype=np.int32), count)
     start = order[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
     edges = np.full((len(chars), depth + 1), -1, np.int32)
     edges[start, length[piece]] = piece
@@ -237,7 +237,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model.value)
-        for block in blocks(batches, "text", 2 * BLOCK_BYTES):
+        for block in blocks(batches, "text", BLOCK_BYTES // 2):
             ids, borders = encoder.encode([t or "" for t in block.column("text").to_pylist()])
             made = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*block.columns, made], [*block.schema.names, "pieces"])
