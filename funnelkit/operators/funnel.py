@@ -52,15 +52,19 @@ def milestone_counts(scope: DataFrame, day: dt.date, patterns, keys=GROUP_KEYS)
     return scope.groupBy(*keys).agg(*class_count_aggs(hit, patterns)).select(*keys, *COUNT_COLS)
 
 
-def milestone_events(scope: DataFrame, keys=GROUP_KEYS) -> DataFrame:
-    """One row per (order row, reached milestone): its day and product, for day-by-day counts."""
-    ts_pairs = F.array(*[
+def milestone_events(scope: DataFrame, keys=GROUP_KEYS, presence: bool = False) -> DataFrame:
+    """One row per (order row, reached milestone): its day and product, for day-by-day counts.
+
+    With `presence`, every order row also gives one row without milestone and day.
+    """
+    nothing = F.struct(F.lit(None).cast("string").alias("milestone"), F.lit(None).cast("timestamp_ntz").alias("ts"))
+    ts_pairs = F.array(*[nothing] * presence, *[
         F.struct(F.lit(m).alias("milestone"), F.col(MILESTONE_TS[m]).alias("ts"))
         for m in MILESTONES
     ])
     return (
         scope.select(*keys, "product_commercial_name", F.explode(ts_pairs).alias("e"))
-        .where(F.col("e.ts").isNotNull())
+        .where(F.col("e.ts").isNotNull() | F.col("e.milestone").isNull())
         .select(*keys, "product_commercial_name", F.col("e.milestone").alias("milestone"),
                 F.to_date(F.col("e.ts")).alias("report_date"), F.col("e.ts").alias("ts"))
     )

@@ -98,10 +98,10 @@ def region_total(gated_branch: DataFrame, part_cols: list[str] | None = None) ->
     return grouped.agg(*aggs)
 
 
-def headline_metrics(total: DataFrame) -> DataFrame:
+def headline_metrics(total: DataFrame, part_cols: list[str] | None = None) -> DataFrame:
     """All-product IO and PS attainment (1 place) and PS per IO (2 places), half up."""
     return total.select(
-        F.col("io").alias("total_io"), F.col("ps").alias("total_ps"), "target_io", "target_ps",
+        *(part_cols or []), F.col("io").alias("total_io"), F.col("ps").alias("total_ps"), "target_io", "target_ps",
         headline_ratio(F.col("io"), F.col("target_io"), 1).alias("io_attainment"),
         headline_ratio(F.col("ps"), F.col("target_ps"), 1).alias("ps_attainment"),
         headline_ratio(F.col("ps"), F.col("io"), 2).alias("ps_per_io"),

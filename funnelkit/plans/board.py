@@ -36,13 +36,13 @@ def _counts_text(m: str) -> list[Column]:
     ]
 
 
-def _level_rows(gated: DataFrame) -> DataFrame:
+def _level_rows(gated: DataFrame, part_cols: list[str]) -> DataFrame:
     """Branch and area rows: gated target, counts, SQL attainment with '%', ratio texts."""
     def pct(m):
         return F.concat(number_text(F.col(f"pct_{m}")), F.lit("%"))
     is_branch = F.col("level") == "branch"
     return gated.select(
-        F.when(is_branch, F.lit(2)).otherwise(F.lit(4)).alias("_sec"), F.col("row_no").alias("_sub"),
+        *part_cols, F.when(is_branch, F.lit(2)).otherwise(F.lit(4)).alias("_sec"), F.col("row_no").alias("_sub"),
         F.col("level").alias("section"), F.col("name").alias("territory"),
         number_text("target_io").alias("target_io"), *_counts_text("io"), pct("io").alias("io_pct"),
         number_text("target_re").alias("target_re"), *_counts_text("re"),
@@ -53,8 +53,8 @@ def _level_rows(gated: DataFrame) -> DataFrame:
     )
 
 
-def _total_and_dividers(total: DataFrame, label: str) -> DataFrame:
-    """The total row and the two section dividers, from the one-row total in a single select."""
+def _total_and_dividers(total: DataFrame, label: str, part_cols: list[str]) -> DataFrame:
+    """The total row and the two section dividers of each part, from its one-row total in a single select."""
     total_cells = [c for m in MILESTONES for c in (
         number_text(f"target_{m}"), *[x for x in _counts_text(m)],
         percent_text(F.col(f"{m}_core"), F.col(f"target_{m}")))]
@@ -67,36 +67,38 @@ def _total_and_dividers(total: DataFrame, label: str) -> DataFrame:
     blank = [F.lit("")] * len(SCORECARD_VALUES)
     rows = F.array(row(0, "total", label, total_cells), row(1, "divider", "BRANCH", blank),
                    row(3, "divider", "WOK", blank))
-    return total.select(F.explode(rows).alias("r")).select("r.*")
+    return total.select(*part_cols, F.explode(rows).alias("r")).select(*part_cols, "r.*")
 
 
-def scorecard(gated: DataFrame, total: DataFrame, label: str) -> DataFrame:
-    """Total row, 'BRANCH' divider, branch rows, 'WOK' divider, area rows, as text."""
-    rows = _total_and_dividers(total, label).unionByName(_level_rows(gated))
-    w = Window.partitionBy().orderBy("_sec", "_sub")
-    return rows.select(F.row_number().over(w).alias("row_no"), "section", "territory", *SCORECARD_VALUES)
+def scorecard(gated: DataFrame, total: DataFrame, label: str, part_cols: list[str] | None = None) -> DataFrame:
+    """Total row, 'BRANCH' divider, branch rows, 'WOK' divider, area rows, as text; one card per part."""
+    part_cols = list(part_cols or [])
+    rows = _total_and_dividers(total, label, part_cols).unionByName(_level_rows(gated, part_cols))
+    w = Window.partitionBy(*part_cols).orderBy("_sec", "_sub")
+    return rows.select(*part_cols, F.row_number().over(w).alias("row_no"), "section", "territory", *SCORECARD_VALUES)
 
 
-def leaderboards(gated: DataFrame) -> DataFrame:
-    """Boards per (level, milestone io/ps) with positions 1..n, medals and display lines.
+def leaderboards(gated: DataFrame, part_cols: list[str] | None = None) -> DataFrame:
+    """Boards per part and (level, milestone io/ps) with positions 1..n, medals and display lines.
 
     PS boards sort by PS attainment, then report order; IO boards by IO
     attainment, then PS attainment, then report order.
     """
+    part_cols = list(part_cols or [])
     entries = F.array(
         F.struct(F.lit("io").alias("milestone"), F.col("target_io").alias("target"),
                  F.col("io").alias("actual"), F.col("pct_io").alias("pct"), F.col("pct_ps").alias("tie")),
         F.struct(F.lit("ps").alias("milestone"), F.col("target_ps").alias("target"),
                  F.col("ps").alias("actual"), F.col("pct_ps").alias("pct"), F.lit(0.0).alias("tie")),
     )
-    flat = gated.select("level", "name", "row_no", F.explode(entries).alias("b")).select(
-        "level", "name", "row_no", "b.*")
-    w = Window.partitionBy("level", "milestone").orderBy(
+    flat = gated.select(*part_cols, "level", "name", "row_no", F.explode(entries).alias("b")).select(
+        *part_cols, "level", "name", "row_no", "b.*")
+    w = Window.partitionBy(*part_cols, "level", "milestone").orderBy(
         F.col("pct").desc(), F.col("tie").desc(), F.col("row_no").asc())
     ranked = flat.withColumn("position", F.row_number().over(w))
     marker = podium_marker(F.col("position"))
     return ranked.select(
-        "level", "milestone", "position", "name", marker.alias("marker"), "target", "actual", "pct",
+        *part_cols, "level", "milestone", "position", "name", marker.alias("marker"), "target", "actual", "pct",
         leaderboard_line(marker, F.col("name"), F.col("target"), F.col("actual"), F.col("pct")).alias("line"),
     )
 
@@ -108,13 +110,22 @@ def _join_lines(kind: str) -> Column:
 
 
 def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: str) -> DataFrame:
-    """One text row per run: title, headlines, conversion and the four boards.
+    """One text row per run: title, headlines, conversion and the four boards."""
+    state = "final" if clock.closing else f"as of {clock.label.strftime('%H:%M')}"
+    texts = digest_texts(boards, headline, F.lit(f"Order funnel of {clock.report_date.isoformat()}, {state}"), label)
+    return texts.select(F.lit(clock.report_date).alias("report_date"), F.lit(clock.closing).alias("closing"), "*")
+
+
+def digest_texts(boards: DataFrame, headline: DataFrame, title: Column, label: str, part_cols: list[str] | None = None) -> DataFrame:
+    """The texts of one digest per part; `title` may use the part columns.
 
     Boards and headline texts are stacked into one (kind, position, line) frame
     and folded by a single aggregate, so the row always exists, even with no
     report rows.
     """
+    part_cols = list(part_cols or [])
     board_lines = boards.select(
+        *part_cols,
         F.concat(F.col("milestone"), F.lit("_"), F.col("level"), F.lit("_board")).alias("kind"),
         "position", "line")
     att = {m: F.coalesce(F.concat(number_text(F.col(f"{m}_attainment")), F.lit("%")), F.lit("n/a"))
@@ -123,42 +134,49 @@ def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: st
     reached = lambda m, what: F.concat(
         F.lit(f"{label}: "), F.col(f"total_{m}").cast("string"), F.lit(f" orders {what}, target "),
         F.coalesce(number_text(f"target_{m}"), F.lit("none")), F.lit(", reached "), att[m])
-    head = headline.select(F.array(
+    head = headline.select(*part_cols, F.array(
         row("io_headline", reached("io", "entered")), row("ps_headline", reached("ps", "in service")),
         row("conversion", F.concat(F.lit("In service per order entered: "), F.coalesce(
             F.concat(F.format_string("%.2f", F.col("ps_per_io")), F.lit("%")), F.lit("n/a")))),
-    ).alias("h")).select(F.explode("h").alias("h")).select("h.*")
+    ).alias("h")).select(*part_cols, F.explode("h").alias("h")).select(*part_cols, "h.*")
     kinds = ["io_headline", "ps_headline", "conversion",
              "io_branch_board", "io_area_board", "ps_branch_board", "ps_area_board"]
-    folded = board_lines.unionByName(head).groupBy().agg(*[_join_lines(k).alias(k) for k in kinds])
-    state = "final" if clock.closing else f"as of {clock.label.strftime('%H:%M')}"
-    title = f"Order funnel of {clock.report_date.isoformat()}, {state}"
-    sections = [F.lit(title), F.col("io_headline"), F.col("ps_headline"), F.col("conversion")]
+    folded = board_lines.unionByName(head).groupBy(*part_cols).agg(*[_join_lines(k).alias(k) for k in kinds])
+    sections = [title, F.col("io_headline"), F.col("ps_headline"), F.col("conversion")]
     for level, plural in (("branch", "Branches"), ("area", "Areas")):
         for milestone, what in (("io", "orders entered"), ("ps", "orders in service")):
             sections.append(F.concat(F.lit(f"{plural} by {what} (target | actual | share)\n"), F.col(f"{milestone}_{level}_board")))
     message = F.concat_ws("\n\n", *sections)
     return folded.select(
-        F.lit(clock.report_date).alias("report_date"), F.lit(clock.closing).alias("closing"),
-        F.lit(title).alias("title"), "io_headline", "ps_headline", "conversion",
+        *part_cols, title.alias("title"), "io_headline", "ps_headline", "conversion",
         "io_branch_board", "io_area_board", "ps_branch_board", "ps_area_board", message.alias("message"),
     )
 
 
-def scorecard_cells(card: DataFrame) -> DataFrame:
+def scorecard_cells(card: DataFrame, part_cols: list[str] | None = None) -> DataFrame:
     """The scorecard in long form: one cell per row and value column, with band and row kind."""
+    part_cols = list(part_cols or [])
     def grp(no):
         return "IO" if no <= 5 else "RE" if no <= 10 else "PS"
     cells = F.array(*[
         F.struct(F.lit(no).alias("col_no"), F.lit(grp(no)).alias("grp"), F.lit(header).alias("header"),
                  F.col(name).alias("value"))
         for no, (name, header) in enumerate(zip(SCORECARD_VALUES, SCORECARD_HEADERS), 1)])
-    long = card.select("row_no", "territory", F.explode(cells).alias("c")).select("row_no", "territory", "c.*")
+    long = card.select(*part_cols, "row_no", "territory", F.explode(cells).alias("c")).select(*part_cols, "row_no", "territory", "c.*")
     return long.select(
-        "row_no", "territory", row_kind(F.col("territory")).alias("row_kind"), "col_no", "grp", "header",
+        *part_cols, "row_no", "territory", row_kind(F.col("territory")).alias("row_kind"), "col_no", "grp", "header",
         "value", status_band(F.col("value")).alias("band"))
 
 
+def three_header_levels(cells: DataFrame) -> DataFrame:
+    """Scorecard cells with their column headers on three levels: milestone, kind of value, products counted."""
+    kind = ["Target", "Sales", "Sales", "Sales", "%Ach"] * 3 + ["%Ach", "%Ach"]
+    products = ["core", "alt", "core", "total", "core"] * 3 + ["PS/IO", "PS/RE"]
+    named = [F.element_at(F.array(*map(F.lit, names)), F.col("col_no")).alias(f"header_{level}")
+             for level, names in ((2, kind), (3, products))]
+    return cells.select("*", F.col("grp").alias("header_1"), *named).drop("grp", "header")
+
+
 def report_status(area: DataFrame, branch: DataFrame, day) -> DataFrame:
     """Row counts of both reports and 'no_data' when either is empty, in one aggregate."""
     tagged = area.select(F.lit("area").alias("lv")).unionByName(branch.select(F.lit("branch").alias("lv")))

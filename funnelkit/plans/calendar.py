@@ -1,34 +1,32 @@
-"""The calendar of scheduled runs: what every run over a range of days reports.
+"""Report clocks as a table: which day, target month and day type each run reports.
 
-Runs fire at minute 15 of 08:00 (the closing run, reporting the day before)
-and of every hour from 10:00 to 23:00. Resolving them as a table, with the
-Column clock functions, lets a backfill or an audit see which report day,
-target month and day type each run used.
+Scheduled runs fire at minute 15 of every hour from 10:00 to 23:00, and at 08:15 of the next
+morning for the closing run. Resolving them as a table lets a backfill or an audit see what each
+run used.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import day_type, is_closing, label_time, period_key, report_date
 from funnelkit.spec import DEFAULT_SPEC, ReportSpec
 
-# Hours of the day at which a run fires (minute 15): the closing run, then hourly runs.
-RUN_HOURS = [8, *range(10, 24)]
-RUN_MINUTE = 15
-
-
-def run_calendar(spark: SparkSession, first: dt.date, last: dt.date, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per scheduled run on the days [first, last] with the clock it resolves."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
-    slots = days.select("run_day", F.explode(F.array(*[F.lit(h) for h in RUN_HOURS])).alias("hour"))
-    runs = slots.select(
-        (F.to_timestamp_ntz(F.date_format("run_day", "yyyy-MM-dd"))
-         + F.make_dt_interval(F.lit(0), F.col("hour"), F.lit(RUN_MINUTE))).alias("as_of"))
-    d = report_date(F.col("as_of"), spec)
-    return runs.select(
-        "as_of", d.alias("report_date"), period_key(d).alias("period"), day_type(d).alias("day_type"),
-        is_closing(F.col("as_of"), spec).alias("closing"), label_time(F.col("as_of"), spec).alias("label_time"))
+#: Minutes from a day's midnight to each of its runs.
+RUN_MINUTES = [*(hour * 60 + 15 for hour in range(10, 24)), (24 + 8) * 60 + 15]
+
+
+def scheduled_runs(days: DataFrame) -> DataFrame:
+    """The runs (as_of) that report each distinct `event_date`."""
+    minutes = F.explode(F.array(*map(F.lit, RUN_MINUTES))).alias("minutes")
+    return days.where("event_date IS NOT NULL").select("event_date").distinct().select("event_date", minutes).select(
+        (F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("minutes"))).alias("as_of"))
+
+
+def report_clock(runs: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per distinct `as_of` with the clock it resolves."""
+    day = report_date("as_of", spec)
+    return runs.select("as_of").distinct().select(
+        "as_of", day.alias("report_date"), period_key(day).alias("period"), day_type(day).alias("day_type"),
+        is_closing("as_of", spec).alias("closing"), label_time("as_of", spec).alias("label_time"))

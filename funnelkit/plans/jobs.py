@@ -9,22 +9,25 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.clock import ReportClock, as_date
+from funnelkit.functions.clock import ReportClock, as_date, as_timestamp, ntz_literal
 from funnelkit.operators import approx, audits, history, merge
 from funnelkit.operators import orders as order_ops
+from funnelkit.operators.conform import conformed_orders, report_restatement
 from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
 )
 from funnelkit.operators.levels import headline_metrics, region_total, target_gate
+from funnelkit.operators.lifecycle import order_backlog_history, order_cohort_conversion
 from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks
 from funnelkit.plans.reports import (
-    area_report, branch_report, day_levels, event_date_range, latest_event_day,
-    multi_region_area_reports, report_backfill, roster_and_daily_aggregate,
+    area_report, attainment_history, branch_report, day_levels, event_date_range, latest_event_day, levels_by_day,
+    month_to_date, multi_region_area_reports, report_backfill, roster_and_daily_aggregate, scorecard_history,
 )
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir, shared_dir
@@ -223,12 +226,20 @@ def milestone_event_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_changes_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the change feed into the order state and store it as a new committed snapshot."""
+    """Merge the change feed into the order state: the snapshot under the stored changes.
+
+    A run stores only winning changes that are not stored yet, so it never rewrites the orders, and
+    changes stay applied when their files leave the feed.
+    """
     t = Tables(spark, root)
-    state = merge.order_changes_merge(t.orders, t.changes)
-    path = job_dir(spark, "order_state", root)
-    sinks.write_snapshot(state, path, "merged", fmt="parquet")
-    return sinks.read_latest_snapshot(spark, path, fmt="parquet")
+    path = job_dir(spark, "applied_changes", root)
+    new = merge.winning_changes(t.changes, keep_id=True)
+    try:
+        new = new.join(spark.read.parquet(path).select("change_id"), "change_id", "left_anti")
+    except AnalysisException:
+        pass  # nothing is stored yet
+    new.write.mode("append").parquet(path)
+    return merge.order_changes_merge(t.orders, spark.read.parquet(path))
 
 
 def territory_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +319,7 @@ def daily_detail_history_job(spark: SparkSession, root: str, first=None, last=No
     first, last = _range(t, first, last)
     rows = order_ops.daily_detail_history(t.orders, first, last, spec)
     path = job_dir(spark, "daily_detail_history", root, spec=spec)
-    sinks.replace_partitions(rows, path, ["report_date"])
+    sinks.replace_days(rows, path, "report_date", first, last)
     stored = spark.read.parquet(path)
     return stored.where(F.col("report_date").between(F.lit(first), F.lit(last))).select(
         "report_date", "service_id", "order_id", "sto_co", "io_ts", "last_update")
@@ -396,16 +407,59 @@ def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
 def attainment_history_job(spark: SparkSession, root: str, first=None, last=None,
                            spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Gated area and branch attainment for every day of the order history (or a range)."""
-    from funnelkit.plans.reports import attainment_history
     t = Tables(spark, root)
     first, last = _range(t, first, last)
     return attainment_history(t.orders, t.territory, t.targets, first, last, spec)
 
 
-def run_calendar_job(spark: SparkSession, root: str, first=None, last=None,
-                     spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every scheduled run over the days of the order history, with the clock it resolves."""
-    from funnelkit.plans.calendar import run_calendar
+def report_clock_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clock that each run resolves: for a list of `as_of` times, or every scheduled run of the days with orders."""
+    from funnelkit.plans.calendar import report_clock, scheduled_runs
+    if as_of is None:
+        return report_clock(scheduled_runs(Tables(spark, root).orders), spec)
+    times = F.array(*[ntz_literal(as_timestamp(x)) for x in as_of])
+    return report_clock(spark.range(1).select(F.explode(times).alias("as_of")), spec)
+
+
+def scorecard_history_job(spark: SparkSession, root: str, first=None, last=None,
+                          spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The display scorecard of every day of the order history (or a range), as it would be published."""
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    gated = attainment_history(t.orders, t.territory, t.targets, first, last, spec)
+    return scorecard_history(gated, first, last, spec.total_label)
+
+
+def month_to_date_attainment_job(spark: SparkSession, root: str, first=None, last=None,
+                                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Attainment of each day and of its month so far, with the daily rate still needed to reach the month's target."""
     t = Tables(spark, root)
     first, last = _range(t, first, last)
-    return run_calendar(spark, first, last, spec)
+    month_end = (last.replace(day=1) + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    levels = levels_by_day(t.orders, t.territory, t.targets, first.replace(day=1), month_end, spec)
+    return month_to_date(levels).where(F.col("report_date").between(F.lit(first), F.lit(last)))
+
+
+def order_backlog_history_job(spark: SparkSession, root: str, first=None, last=None,
+                              spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Orders open at the end of every day by branch and stage, and how long they had waited."""
+    t = Tables(spark, root)
+    return order_backlog_history(t.orders, *_range(t, first, last), spec)
+
+
+def order_cohort_conversion_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The share of each week's orders that had reached RE and PS by every day after entry, per branch."""
+    return order_cohort_conversion(Tables(spark, root).orders, spec)
+
+
+def conformed_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Orders with keys in one spelling and territory from the dimension, stored as a table that each run replaces."""
+    t = Tables(spark, root)
+    path = job_dir(spark, "conformed_orders", root, spec=spec)
+    return sinks.read_snapshot(spark, sinks.write_snapshot(conformed_orders(t.orders, t.territory, spec), path, "orders", "parquet"), "parquet")
+
+
+def report_restatement_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Area figures of past days that change once the change feed is merged, and by how much."""
+    t = Tables(spark, root)
+    return report_restatement(merge.snapshot_state(t.orders), merge.order_changes_merge(t.orders, t.changes), spec)

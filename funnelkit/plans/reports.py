@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import ReportClock, as_date, day_type, period_key
+from funnelkit.functions.numbers import attainment
 from funnelkit.operators.funnel import (
     daily_counts, dimension_sites, milestone_counts, milestone_events, scope_filter,
     site_counts_zero_filled, zero_fill_from_counts, zero_rows,
 )
-from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, both_levels, level_report, target_gate
-from funnelkit.spec import COUNT_COLS, DEFAULT_REGION_ALIASES, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
+from funnelkit.operators.levels import LEVEL_AREA, LEVEL_BRANCH, both_levels, level_report, region_total, target_gate
+from funnelkit.plans.board import scorecard
+from funnelkit.sources.storage import shared_dir
+from funnelkit.spec import COUNT_COLS, DEFAULT_REGION_ALIASES, DEFAULT_SPEC, GROUP_KEYS, MILESTONES, TARGET_COLS, ReportSpec
 
 
 def _day_report(orders, dim, targets, day, spec: ReportSpec, level: str) -> DataFrame:
@@ -86,12 +89,7 @@ def roster_and_daily_aggregate(orders: DataFrame, spec: ReportSpec = DEFAULT_SPE
     reached milestone, which yields the sparse per-day counts.
     """
     scope = scope_filter(orders, spec.scope_regions, spec.order_type)
-    events = milestone_events(scope, GROUP_KEYS)
-    presence = scope.select(*GROUP_KEYS, "product_commercial_name",
-                            F.lit(None).cast("string").alias("milestone"),
-                            F.lit(None).cast("date").alias("report_date"),
-                            F.lit(None).cast("timestamp_ntz").alias("ts"))
-    return daily_counts(events.unionByName(presence), spec.alt_patterns, GROUP_KEYS)
+    return daily_counts(milestone_events(scope, GROUP_KEYS, presence=True), spec.alt_patterns, GROUP_KEYS)
 
 
 def days_between(first, last) -> F.Column:
@@ -140,12 +138,59 @@ def attainment_history(orders: DataFrame, dim: DataFrame, targets: DataFrame, fi
     One scan and one shuffle of the orders for the whole range; both levels
     come from one grouping-sets aggregate per (day, level value).
     """
-    roster, daily = split_roster(roster_and_daily_aggregate(orders, spec), GROUP_KEYS)
+    return target_gate(levels_by_day(orders, dim, targets, first, last, spec))
+
+
+def levels_by_day(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
+                  spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Area and branch rows for every day in [first, last], before the gate.
+
+    The orders are read once: their counts per site group and day are cut off by a checkpoint, as
+    both the roster of site groups and the daily counts come from them.
+    """
+    shared_dir(orders.sparkSession)
+    roster, daily = split_roster(roster_and_daily_aggregate(orders, spec).checkpoint(), GROUP_KEYS)
+    return levels_from_counts(roster, daily, dim, targets, first, last, spec)
+
+
+def levels_from_counts(roster: DataFrame, daily: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
+                       spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Area and branch rows for every day in [first, last] from daily counts and the roster of site groups."""
     daily = daily.where(F.col("report_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
     rows = site_rows_by_day(roster, daily, dimension_sites(dim, spec.dimension_region), first, last)
-    levels = both_levels(rows, dim, targets, period_key(F.col("report_date")), day_type(F.col("report_date")),
-                         ["report_date"])
-    return target_gate(levels)
+    return both_levels(rows, dim, targets, period_key(F.col("report_date")), day_type(F.col("report_date")),
+                       ["report_date"])
+
+
+def scorecard_history(gated: DataFrame, first, last, label: str) -> DataFrame:
+    """Each day's display scorecard from gated rows of many days; a day without any rows has its total row."""
+    zeros = [F.lit(0).cast("long").alias(c) for c in COUNT_COLS] + [F.lit(0.0).alias(c) for c in TARGET_COLS]
+    days = gated.sparkSession.range(1).select(days_between(first, last).alias("report_date"), *zeros)
+    branches = gated.where(F.col("level") == "branch").select(days.columns)
+    total = region_total(branches.unionByName(days), ["report_date"])
+    return scorecard(gated, total, label, ["report_date"])
+
+
+def month_to_date(levels: DataFrame) -> DataFrame:
+    """Attainment of the day and of the month so far, per level, milestone and choice of products.
+
+    `levels` holds whole months of ungated day rows. needed_per_day is the daily rate that still
+    reaches the month's target; the month's last day has none.
+    """
+    measures = F.array(*[F.struct(F.lit(m).alias("milestone"), F.lit(kind).alias("numerator"), F.col(column).alias("day_actual"),
+                                  F.coalesce(F.col(f"target_{m}"), F.lit(0.0)).alias("day_target"))
+                         for m in MILESTONES for kind, column in (("core", f"{m}_core"), ("all", m))])
+    rows = levels.select("report_date", "level", "name", F.inline(measures))
+    month = Window.partitionBy("level", "name", "milestone", "numerator", F.trunc("report_date", "month"))
+    so_far = month.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.select("*", F.sum("day_actual").over(so_far).alias("mtd_actual"), F.sum("day_target").over(so_far).alias("mtd_target"),
+                         F.sum("day_target").over(month).alias("month_target"))
+    left = F.datediff(F.last_day("report_date"), F.col("report_date"))
+    return summed.select(
+        "report_date", "level", "name", "milestone", "numerator", "day_actual", "day_target",
+        attainment("day_actual", "day_target").alias("day_pct"), "mtd_actual", "mtd_target",
+        attainment("mtd_actual", "mtd_target").alias("mtd_pct"), "month_target",
+        F.when(left > 0, F.greatest(F.col("month_target") - F.col("mtd_actual"), F.lit(0.0)) / left).alias("needed_per_day"))
 
 
 def report_backfill(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
@@ -175,7 +220,7 @@ def region_spellings(dim: DataFrame, aliases: dict[str, tuple[str, ...]] | None
     extra = regions.select(
         F.explode(F.coalesce(alias_of[F.col("report_region")], F.array().cast("array<string>")))
         .alias("spelling"), "report_region")
-    return own.unionByName(extra)
+    return own.unionByName(extra).distinct()
 
 
 def multi_region_area_reports(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,

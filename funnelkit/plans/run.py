@@ -35,7 +35,7 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
     (a few hundred rows), then reused by the status, the checks and every
     output, so the order table is read once for the reports, once for the
     checks' direct counts and once for the export. A no-data run publishes
-    only its status.
+    only its status and withdraws what an earlier run of the same clock published.
     """
     t = Tables(spark, root)
     if as_of is None:
@@ -53,9 +53,7 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
             require_passed(consistency_checks(t.orders, t.territory, t.targets, clock.report_date, spec,
                                               area, branch))
             grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, clock.report_date, spec))
-            sinks.write_snapshot(grid, f"{base}/export", run_id)
-            export_rows = (spark.read.option("header", True)
-                           .csv(sinks.snapshot_path(f"{base}/export", run_id)).count())
+            export_rows = sinks.read_snapshot(spark, sinks.write_snapshot(grid, f"{base}/export", run_id)).count()
             gated = target_gate(levels)
             total = region_total(gated.where(F.col("level") == "branch"))
             card = board.scorecard(gated, total, spec.total_label)
@@ -65,6 +63,9 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
             _publish(boards, f"{base}/leaderboards", run_id)
             _publish(board.digest(boards, headline_metrics(total), clock, spec.total_label),
                      f"{base}/digest", run_id)
+        else:
+            for output in ("scorecard", "scorecard_cells", "leaderboards", "digest"):
+                sinks.clear_partition(spark, f"{base}/{output}", RUN_COL, run_id)
         summary = board.report_status(area, branch, clock.report_date).select(
             ntz_literal(clock.as_of).alias("as_of"), "report_date",
             F.lit(clock.period).alias("period"), F.lit(clock.day_type).alias("day_type"),

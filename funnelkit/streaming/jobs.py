@@ -3,14 +3,19 @@ available (restartable from its checkpoint) and returns the stored result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelkit.operators.lifecycle import stalled_orders
+from funnelkit.plans import board
 from funnelkit.sources import sinks
 from funnelkit.sources.storage import job_dir
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 from funnelkit.streaming import events as ev_ops
 from funnelkit.streaming import pipelines
-from funnelkit.streaming.reports import closing_area_reports
+from funnelkit.streaming.reports import NO_DAY, closing_area_reports, live_area_report, live_digests, live_levels, live_scorecard
 
 DAY_COUNT_COLS = ["report_date", *GROUP_KEYS, *COUNT_COLS]
 
@@ -27,10 +32,43 @@ def live_day_counts_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAU
     return pipelines.read_stored(spark, paths["counts"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
 
 
-def stream_live_area_report_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The area report of the latest event day rebuilt from live streamed counts after each batch."""
-    paths = pipelines.run_live_counts(spark, root, spec)
-    return spark.read.parquet(paths["area_report"])
+def _live_output(spark: SparkSession, root: str, name: str, build: Callable[[SparkSession, dict[str, str]], DataFrame], spec: ReportSpec) -> DataFrame:
+    """Runs the live counts with one output that is rebuilt after each batch, and returns its latest version."""
+    def refresh(session: SparkSession, paths: dict[str, str]) -> None:
+        sinks.write_snapshot(build(session, paths), f"{paths['outputs']}/{name}", "live", "parquet")
+    paths = pipelines.run_live_counts(spark, root, spec, refresh=refresh)
+    return sinks.read_latest_snapshot(spark, f"{paths['outputs']}/{name}", "parquet")
+
+
+def stream_live_area_report_job(spark: SparkSession, root: str, day=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The area report of a day (default: the latest event day), rebuilt from live counts after each batch."""
+    def build(session: SparkSession, paths: dict[str, str]) -> DataFrame:
+        events = pipelines.read_stored(session, paths["events"], pipelines.STORED_EVENTS)
+        latest = day or events.select(F.max(pipelines.DAY_COL)).first()[0] or NO_DAY
+        return live_area_report(session, root, paths["counts"], latest, spec)
+    return _live_output(spark, root, f"area_report-{day or 'latest'}", build, spec)
+
+
+def live_scorecard_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every day's display scorecard as cells under three header levels, rebuilt from live counts after each batch."""
+    return _live_output(spark, root, "scorecard", lambda session, paths: live_scorecard(live_levels(session, root, paths["counts"], spec), spec), spec)
+
+
+def live_leaderboards_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every day's four leaderboards, rebuilt from live counts after each batch; a text digest per day is stored beside them."""
+    def build(session: SparkSession, paths: dict[str, str]) -> DataFrame:
+        levels = live_levels(session, root, paths["counts"], spec)
+        boards = board.leaderboards(levels, ["report_date"])
+        sinks.write_snapshot(live_digests(levels, boards, spec), f"{paths['outputs']}/digests", "live", "parquet")
+        return boards.drop("line")
+    return _live_output(spark, root, "leaderboards", build, spec)
+
+
+def stalled_order_alerts_job(spark: SparkSession, root: str, wait_days: int = 7, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Orders not in service within `wait_days` of entry; each batch of events raises and withdraws alerts."""
+    def build(session: SparkSession, paths: dict[str, str]) -> DataFrame:
+        return stalled_orders(pipelines.read_stored(session, paths["events"], pipelines.STORED_EVENTS), spec, wait_days)
+    return _live_output(spark, root, f"stalled_orders-{wait_days}", build, spec)
 
 
 def day_closing_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -51,7 +89,7 @@ def closing_area_reports_job(spark: SparkSession, root: str, spec: ReportSpec =
     report = closing_area_reports(spark, root, paths["closed"], spec)
     out = job_dir(spark, f"closing_reports_{pipelines.STATE_VERSION}", root, spec=spec)
     sinks.replace_partitions(report, out, ["report_date"])
-    return spark.read.parquet(out).select(
+    return spark.read.schema(report.schema).parquet(out).select(
         "report_date", "row_no", "branch", "wok", *COUNT_COLS,
         "target_io", "target_re", "target_ps", "pct_io", "pct_re", "pct_ps")
 
@@ -59,5 +97,5 @@ def closing_area_reports_job(spark: SparkSession, root: str, spec: ReportSpec =
 def change_feed_stream_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """The order change feed applied as a stream to the current order state."""
     paths = pipelines.run_change_merge(spark, root)
-    return pipelines.latest_state(spark, paths).select(
+    return pipelines.latest_state(spark, root, paths).select(
         "order_id", "order_status", "process_state", "ps_ts", "last_update", "source")

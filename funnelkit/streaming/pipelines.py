@@ -11,15 +11,18 @@ loses nor double-counts anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.functions.clock import ntz_literal
+from funnelkit.operators.merge import STATE_COLS, order_changes_merge, winning_changes
 from funnelkit.sources import sinks
-from funnelkit.sources.storage import job_dir, shared_dir
-from funnelkit.sources.tables import ORDER_MILESTONES, stream_table
+from funnelkit.sources.storage import job_dir
+from funnelkit.sources.tables import ORDER_CHANGES, ORDER_MILESTONES, scan_orders, stream_table
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 from funnelkit.streaming import events as ev_ops
 
@@ -81,35 +84,35 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def live_paths(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, str]:
     base = job_dir(spark, f"live_{STATE_VERSION}", root, spec=spec)
-    return {k: f"{base}/{k}" for k in ("events", "counts", "area_report", "_checkpoint")}
+    return {k: f"{base}/{k}" for k in ("events", "counts", "outputs", "_checkpoint")}
 
 
 def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC,
-                    max_files_per_trigger: int | None = None, area_day=None) -> dict[str, str]:
+                    max_files_per_trigger: int | None = None,
+                    refresh: Callable[[SparkSession, dict[str, str]], None] | None = None) -> dict[str, str]:
     """Ingest events exactly once and keep per-day site counts current.
 
     After each batch the days it touched are recounted from the stored events
-    and their partitions replaced in the counts table, and the live area
-    report is rebuilt from the stored counts.
+    and their partitions replaced in the counts table. `refresh` then rebuilds
+    whatever is made from them; it also runs when no new events have come, as
+    another run may have stored them.
     """
     paths = live_paths(spark, root, spec)
+    refreshed = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         days = append_new_events(session, batch, paths["events"])
-        if not days:
-            return
-        stored = read_stored(session, paths["events"], STORED_EVENTS).where(F.col(DAY_COL).isin(days))
-        counts = ev_ops.day_counts(stored, spec)
-        sinks.replace_partitions(counts, paths["counts"], ["report_date"])
-        from funnelkit.streaming.reports import live_area_report
-        day = area_day or read_stored(session, paths["events"], STORED_EVENTS).select(F.max(DAY_COL)).first()[0]
-        if day is None:
-            return
-        report = live_area_report(session, root, paths["counts"], day, spec)
-        report.write.mode("overwrite").parquet(paths["area_report"])
+        if days:
+            stored = read_stored(session, paths["events"], STORED_EVENTS).where(F.col(DAY_COL).isin(days))
+            sinks.replace_partitions(ev_ops.day_counts(stored, spec), paths["counts"], ["report_date"])
+        if refresh:
+            refresh(session, paths)
+            refreshed.append(batch_id)
 
     _run(stream_table(spark, root, "order_milestones", max_files_per_trigger), handle, paths["_checkpoint"])
+    if refresh and not refreshed:
+        refresh(spark, paths)
     return paths
 
 
@@ -191,55 +194,31 @@ def _emit_closed_days(spark: SparkSession, paths: dict[str, str], overall, spec:
 
 # ---- change feed -----------------------------------------------------------------------------
 
-def change_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    base = job_dir(spark, f"change_merge_{STATE_VERSION}", root)
-    return {k: f"{base}/{k}" for k in ("state", "_checkpoint")}
-
+# Winning changes of each batch as stored: the state columns, the change and the batch it came with.
+STORED_CHANGES = T.StructType([f for f in ORDER_CHANGES.fields if f.name in (*STATE_COLS, "change_id")] + [T.StructField("batch_id", T.LongType())])
 
-# Order state is stored in hash buckets of order_id; a micro-batch rewrites only the buckets it touches.
-STATE_BUCKETS = 256
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+def change_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    base = job_dir(spark, "change_merge_v2", root)
+    return {k: f"{base}/{k}" for k in ("changes", "_checkpoint")}
 
 
-def run_change_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                     buckets: int = STATE_BUCKETS) -> dict[str, str]:
-    """Merge each micro-batch of the change feed into the order state, seeded from the snapshot.
+def run_change_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> dict[str, str]:
+    """Store the winning change per order of each micro-batch of the change feed.
 
-    The state table is partitioned by a hash bucket of order_id. A batch reads
-    the buckets its changes fall in, merges, checkpoints the result (cutting
-    the lineage to the files it replaces) and replaces those buckets only, so
-    a small batch costs a small rewrite. Replaying a batch merges the same
-    changes again, which leaves the rows unchanged.
+    A batch writes only its own changes, into its own partition, which a replay replaces. The orders
+    themselves are never rewritten: `latest_state` puts the changes over them.
     """
-    from funnelkit.operators.merge import merge_changes, snapshot_state
-    from funnelkit.sources.tables import scan_orders
-
     paths = change_paths(spark, root)
-    shared_dir(spark)
-    if _read_or_none(spark, paths["state"]) is None:
-        seed = snapshot_state(scan_orders(spark, root)).withColumn("bucket", _bucket(buckets))
-        sinks.replace_partitions(seed, paths["state"], ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changes = batch.dropDuplicates(["change_id"]).withColumn("bucket", _bucket(buckets)).persist()
-        try:
-            touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            current = session.read.parquet(paths["state"]).where(F.col("bucket").isin(touched)).drop("bucket")
-            merged = merge_changes(current, changes.drop("bucket")).withColumn("bucket", _bucket(buckets))
-            sinks.replace_partitions(merged.checkpoint(), paths["state"], ["bucket"])
-        finally:
-            changes.unpersist()
+        changes = winning_changes(batch, keep_id=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        sinks.replace_partitions(changes, paths["changes"], ["batch_id"])
 
     _run(stream_table(spark, root, "order_changes", max_files_per_trigger), handle, paths["_checkpoint"])
     return paths
 
 
-def latest_state(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The current order state (one row per order_id)."""
-    return spark.read.parquet(paths["state"]).drop("bucket", "change_id")
+def latest_state(spark: SparkSession, root: str, paths: dict[str, str]) -> DataFrame:
+    """The current order state (one row per order_id): the snapshot under all stored changes."""
+    return order_changes_merge(scan_orders(spark, root), read_stored(spark, paths["changes"], STORED_CHANGES))

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.clock import ReportClock, as_date
 from funnelkit.operators.funnel import dimension_sites, zero_fill_from_counts
-from funnelkit.operators.levels import LEVEL_AREA, level_report
-from funnelkit.plans.reports import level_reports_by_day, null_safe_left_join
+from funnelkit.operators.levels import LEVEL_AREA, headline_metrics, level_report, region_total, target_gate
+from funnelkit.plans import board
+from funnelkit.plans.reports import level_reports_by_day, levels_from_counts, null_safe_left_join
 from funnelkit.sources.tables import scan_targets, scan_territory
 from funnelkit.streaming.pipelines import STORED_COUNTS, read_stored
 from funnelkit.spec import COUNT_COLS, GROUP_KEYS, DEFAULT_SPEC, ReportSpec
 
 
-def live_area_report(spark: SparkSession, root: str, counts_path: str, day=None,
+#: Stands for the day of tables without any.
+NO_DAY = dt.date(1970, 1, 1)
+
+
+def live_area_report(spark: SparkSession, root: str, counts_path: str, day,
                      spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """The area report for `day` (default: the latest event day) from stored live counts.
+    """The area report for `day` from stored live counts.
 
     Every site group with a scope event on any day is a site row (zeros when
     it has none on the day); idle sites are region sites no group covers.
     """
     counts = read_stored(spark, counts_path, STORED_COUNTS)
-    if day is None:
-        day = counts.select(F.max("report_date")).first()[0]
     day = as_date(day)
     clock = ReportClock.for_day(day, spec)
     roster = counts.select(*GROUP_KEYS).distinct()
@@ -35,6 +40,35 @@ def live_area_report(spark: SparkSession, root: str, counts_path: str, day=None,
     return level_report(rows, dim, scan_targets(spark, root), LEVEL_AREA, F.lit(clock.period), F.lit(clock.day_type))
 
 
+def _day_range(counts: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day with counts; any one day when there are none."""
+    first, last = counts.agg(F.min("report_date"), F.max("report_date")).first()
+    return (first, last) if first else (NO_DAY, NO_DAY)
+
+
+def live_levels(spark: SparkSession, root: str, counts_path: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Gated area and branch rows of every day with scope events, from stored live counts."""
+    counts = read_stored(spark, counts_path, STORED_COUNTS)
+    levels = levels_from_counts(counts.select(*GROUP_KEYS).distinct(), counts, scan_territory(spark, root),
+                                scan_targets(spark, root), *_day_range(counts), spec)
+    return target_gate(levels).join(counts.select("report_date").distinct(), "report_date", "left_semi")
+
+
+def live_scorecard(levels: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every day's scorecard as cells under three header levels."""
+    total = region_total(levels.where("level = 'branch'"), ["report_date"])
+    card = board.scorecard(levels, total, spec.total_label, ["report_date"])
+    return board.three_header_levels(board.scorecard_cells(card, ["report_date"])).select(
+        "report_date", "row_no", "territory", "row_kind", "col_no", "header_1", "header_2", "header_3", "value", "band")
+
+
+def live_digests(levels: DataFrame, boards: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One text digest per day from its boards (`line` included) and headline figures."""
+    headline = headline_metrics(region_total(levels.where("level = 'branch'"), ["report_date"]), ["report_date"])
+    title = F.concat(F.lit("Order funnel of "), F.col("report_date").cast("string"), F.lit(", live"))
+    return board.digest_texts(boards, headline, title, spec.total_label, ["report_date"])
+
+
 def closing_area_reports(spark: SparkSession, root: str, closed_path: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The area report of every closed day, from the stored closed counts.
 
@@ -42,10 +76,9 @@ def closing_area_reports(spark: SparkSession, root: str, closed_path: str, spec:
     plus the region's idle sites; each day uses its own period and day type.
     """
     closed = read_stored(spark, closed_path, STORED_COUNTS)
-    bounds = closed.agg(F.min("report_date"), F.max("report_date")).first()
     roster = closed.select(*GROUP_KEYS).distinct()
     dim = scan_territory(spark, root)
     report = level_reports_by_day(roster, closed, dim, scan_targets(spark, root),
-                                  dimension_sites(dim, spec.dimension_region), bounds[0], bounds[1], LEVEL_AREA)
+                                  dimension_sites(dim, spec.dimension_region), *_day_range(closed), LEVEL_AREA)
     closed_days = closed.select("report_date").distinct()
     return report.join(closed_days, "report_date", "left_semi")

@@ -94,14 +94,15 @@ def test_clock(spark, as_of, closing, day, period, kind):
     assert (row[0], row[1].isoformat(), row[2], row[3]) == (closing, day, period, kind)
 
 
-def test_run_calendar_matches_python_clock(spark):
-    from funnelkit.plans.calendar import RUN_HOURS, run_calendar
-    rows = run_calendar(spark, dt.date(2023, 12, 30), dt.date(2024, 1, 2)).collect()
-    assert len(rows) == 4 * len(RUN_HOURS)
+def test_scheduled_runs_match_python_clock(spark):
+    from funnelkit.plans.calendar import report_clock, scheduled_runs
+    days = [(dt.date(2023, 12, 31),), (dt.date(2023, 12, 31),), (None,), (dt.date(2024, 1, 2),)]
+    rows = report_clock(scheduled_runs(spark.createDataFrame(days, "event_date date"))).collect()
+    assert len(rows) == 30
     for r in rows:
-        c = ReportClock.at(r["as_of"])
-        assert (r["report_date"], r["period"], r["day_type"], r["closing"], r["label_time"]) == \
-            (c.report_date, c.period, c.day_type, c.closing, c.label)
+        clock = ReportClock.at(r["as_of"])
+        assert (clock.report_date, clock.period, clock.day_type, clock.closing, clock.label) == tuple(r)[1:]
+    assert {r["report_date"] for r in rows} == {dt.date(2023, 12, 31), dt.date(2024, 1, 2)}
 
 
 def test_number_text_has_no_exponent(spark):

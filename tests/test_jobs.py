@@ -89,9 +89,9 @@ def test_snapshot_replaces_and_keeps_header(spark, scratch):
     sinks.write_snapshot(df.limit(0), path, "d20240102")
     latest = sinks.read_latest_snapshot(spark, path)
     assert latest.count() == 0 and latest.columns == ["order_id", "name"]
-    files = [f for f in os.listdir(f"{path}/snapshot=d20240102") if f.endswith(".csv")]
-    assert any(open(f"{path}/snapshot=d20240102/{f}").read().startswith("order_id,name") for f in files)
-    sinks.write_snapshot(df, path, "d20240103")
+    folder = next(f"{path}/versions/{f}" for f in os.listdir(f"{path}/versions") if f.startswith("d20240102"))
+    assert any(open(f"{folder}/{f}").read().startswith("order_id,name") for f in os.listdir(folder) if f.endswith(".csv"))
+    sinks.write_snapshot(df, path, "d20240101")  # an earlier day exported last is the current one
     assert [tuple(r) for r in sinks.read_latest_snapshot(spark, path).collect()] == [("1", "a")]
 
 
@@ -155,3 +155,78 @@ def test_load_side_outputs(spark, data_dir):
     conflicts = spark.read.parquet(job_dir(spark, "territory_load", root, "conflicts"))
     flagged = {r["sto"] for r in territory.where(F.col("conflict")).select("sto").distinct().collect()}
     assert flagged == {r["sto"] for r in conflicts.collect()} and flagged
+
+
+def test_failed_rewrite_keeps_the_previous_snapshot(spark, scratch):
+    import pytest
+    memo = "first line\nsecond, \"quoted\" line"
+    df = spark.createDataFrame([("1", memo)], "order_id string, memo string")
+    assert sinks.read_snapshot(spark, sinks.write_snapshot(df, scratch, "d1")).count() == 1
+    with pytest.raises(Exception, match="stopped for the test"):
+        sinks.write_snapshot(df.withColumn("memo", F.raise_error(F.lit("stopped for the test")).cast("string")), scratch, "d1")
+    assert [tuple(r) for r in sinks.read_latest_snapshot(spark, scratch).collect()] == [("1", memo)]
+
+
+def test_days_without_rows_are_emptied(spark, scratch):
+    day = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    frame = lambda rows: spark.createDataFrame(rows, "report_date date, n int")
+    sinks.replace_days(frame([(d, 1) for d in day]), scratch, "report_date", day[0], day[2])
+    sinks.replace_days(frame([(day[0], 2)]), scratch, "report_date", day[0], day[1])
+    assert sorted(tuple(r) for r in spark.read.parquet(scratch).select("report_date", "n").collect()) == [(day[0], 2), (day[2], 1)]
+
+
+def test_run_without_data_withdraws_earlier_outputs(spark, scratch, data_dir):
+    from funnelkit.sources.storage import job_dir
+    for name in ("order_detail", "territory_ref", "site_targets"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    assert scheduled_report_run(spark, scratch, "2024-07-01 08:15:00").first()["status"] == "ok"
+    card = f"{job_dir(spark, 'scheduled_run', scratch, spec=ReportSpec())}/scorecard"
+    assert spark.read.parquet(card).count() > 0
+    for name in ("order_detail", "territory_ref"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+    spark.catalog.clearCache()
+    assert scheduled_report_run(spark, scratch, "2024-07-01 08:15:00").first()["status"] == "no_data"
+    assert spark.read.parquet(card).count() == 0
+
+
+def test_changes_stay_applied_after_their_files_are_gone(spark, scratch, data_dir):
+    for name in ("order_detail", "order_changes"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = sorted(map(str, jobs.order_changes_merge_job(spark, scratch).collect()))
+    spark.read.parquet(f"{data_dir}/sf0.001/order_changes.parquet").limit(0).write.mode("overwrite").parquet(f"{scratch}/order_changes.parquet")
+    assert sorted(map(str, jobs.order_changes_merge_job(spark, scratch).collect())) == before
+
+
+def test_scorecard_history_days_equal_the_daily_scorecard(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    cards = jobs.scorecard_history_job(spark, root, first="2024-06-28", last="2024-06-30")
+    one = jobs.scorecard_job(spark, root, day="2024-06-28")
+    day = cards.where("report_date = '2024-06-28'").select(one.columns)
+    assert sorted(map(tuple, day.collect()), key=lambda r: r[0]) == sorted(map(tuple, one.collect()), key=lambda r: r[0])
+
+
+def test_month_to_date_adds_up_daily_reports(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {(r["name"], r["milestone"], r["numerator"]): r for r in jobs.month_to_date_attainment_job(spark, root, "2024-06-03", "2024-06-03")
+           .where("level = 'branch'").collect()}
+    days = [{r["branch"]: r for r in jobs.branch_report_job(spark, root, day=f"2024-06-0{d}").collect()} for d in (1, 2, 3)]
+    for branch in days[0]:
+        row = got[branch, "io", "core"]
+        assert row["mtd_actual"] == sum(d[branch]["io_core"] for d in days)
+        assert row["mtd_target"] == sum(d[branch]["target_io"] or 0 for d in days)
+        assert row["needed_per_day"] == max(row["month_target"] - row["mtd_actual"], 0) / 27
+
+
+def test_conformed_orders_on_odd_spellings(spark):
+    # made-up orders: a no-break space in the site, lower case, an ambiguous site, and a site the dimension lacks
+    t = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame(
+        [(i, site, "own", "area", region, kind, None, t, None, None) for i, site, region, kind in
+         [(1, "ab\u00a0 c ", "east", "New  Sales"), (2, "two", "EAST-ALT", "NEW SALES"), (3, None, None, "NEW SALES"), (3, None, None, "NEW SALES")]],
+        "order_id long, sto_co string, branch string, wok string, region string, order_type string, product_commercial_name string, "
+        "io_ts timestamp_ntz, re_ts timestamp_ntz, ps_ts timestamp_ntz")
+    dim = spark.createDataFrame([("AB C", "b1", "w1"), ("ab c", "B1 ", "W1"), ("AB C", None, "w9"), ("TWO", "b1", "w1"), ("two", "b2", "w1")],
+                                "sto string, branch string, wok string")
+    from funnelkit.operators.conform import conformed_orders
+    got = {r["order_id"]: (r["site"], r["branch"], r["wok"], r["parent_source"], r["in_scope"]) for r in conformed_orders(orders, dim, ReportSpec()).collect()}
+    assert got == {1: ("AB C", "B1", "W1", "dimension", True), 2: ("TWO", "OWN", "AREA", "order", True), 3: (None, "OWN", "AREA", "order", False)}

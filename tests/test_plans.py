@@ -26,6 +26,15 @@ def test_day_rows_pushed_to_scan(spark, data_dir):
     assert "GreaterThanOrEqual(io_ts,2024-06-30T00:00)" in plan and "LessThan(io_ts,2024-07-01T00:00)" in plan, plan
 
 
+def test_history_reads_orders_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    from funnelkit.plans.reports import roster_and_daily_aggregate
+    from funnelkit.sources.tables import scan_orders
+    assert _plan(roster_and_daily_aggregate(scan_orders(spark, root))).count("Location: InMemoryFileIndex") == 1
+    history = _plan(jobs.attainment_history_job(spark, root, "2024-06-01", "2024-06-30"))
+    assert "order_detail" not in history
+
+
 def test_no_python_in_reports(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     for job in (jobs.scorecard_job, jobs.leaderboards_job, jobs.digest_job, jobs.latest_order_per_service_job,

@@ -105,9 +105,38 @@ def test_change_feed_in_batches_equals_batch_merge(spark, data_dir, scratch):
     for k in range(3):
         ch.iloc[k * size:(k + 1) * size].to_parquet(f"{folder}/part-{k:03d}.parquet", index=False,
                                                     coerce_timestamps="us")
-    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1, buckets=7)
-    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1, buckets=7)
-    got = pipelines.latest_state(spark, paths)
+    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1)
+    paths = pipelines.run_change_merge(spark, scratch, max_files_per_trigger=1)
+    got = pipelines.latest_state(spark, scratch, paths)
     expected = order_changes_merge(scan_orders(spark, src), scan_changes(spark, src))
     cols = expected.columns
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_live_outputs_equal_batch_reports(spark, scratch):
+    # made-up events: the first file holds none in scope
+    import datetime as dt
+    from funnelkit.sources.tables import ORDER_MILESTONES
+    from funnelkit.streaming import jobs
+    day, site = dt.datetime(2024, 6, 3, 9), ("B1", "W1", "S1")
+    event = lambda i, milestone, region, at: (i, i, milestone, at, at, region, *site, "NEW SALES", None, "Fiber")
+    row = lambda values: dict(zip(("event_id", "order_id", "milestone", "event_ts", "ingest_ts", "region", "branch", "wok", "sto_co", "order_type",
+                                   "service_id", "product_commercial_name"), values, strict=True))
+    def add(*events):
+        spark.createDataFrame([row(e) for e in events], ORDER_MILESTONES).coalesce(1).write.mode("append").parquet(f"{scratch}/order_milestones.parquet")
+    spark.createDataFrame([("EAST", *site)], "regional string, branch string, wok string, sto string").write.parquet(f"{scratch}/territory_ref.parquet")
+    spark.createDataFrame([("S1", "202406", "weekdays", "4", "2", "2")], "territory string, periode string, flag_days string, target_io string, "
+                          "target_re string, target_ps string").write.parquet(f"{scratch}/site_targets.parquet")
+    add(event(1, "IO", "WEST", day))
+    assert jobs.live_day_counts_job(spark, scratch).count() == 0
+    assert jobs.closing_area_reports_job(spark, scratch).count() == 0
+    assert jobs.live_scorecard_job(spark, scratch).count() == 0
+    add(event(2, "IO", "EAST", day), event(3, "PS", "EAST", day), event(2, "IO", "EAST", day), event(4, "IO", "WEST", day + dt.timedelta(days=1)))
+    report = jobs.stream_live_area_report_job(spark, scratch, day="2024-06-03").collect()
+    assert [(r["wok"], r["io"], r["ps"], r["target_io"], r["pct_io"], r["pct_ps"]) for r in report] == [("W1", 1, 1, 4.0, 25.0, 50.0)]
+    assert [r["io"] for r in jobs.stream_live_area_report_job(spark, scratch).collect()] == [0]  # the latest event day is the 4th
+    cells = {(r["territory"], r["col_no"]): (r["header_1"], r["header_2"], r["header_3"], r["value"]) for r in jobs.live_scorecard_job(spark, scratch).collect()}
+    assert len(cells) == 5 * 17 and cells["W1", 5] == ("IO", "%Ach", "core", "25%") and cells["EAST", 4] == ("IO", "Sales", "total", "1")
+    boards = jobs.live_leaderboards_job(spark, scratch).collect()
+    assert sorted((r["level"], r["milestone"], r["position"], r["name"], r["actual"]) for r in boards) == [
+        ("area", "io", 1, "W1", 1), ("area", "ps", 1, "W1", 1), ("branch", "io", 1, "B1", 1), ("branch", "ps", 1, "B1", 1)]
