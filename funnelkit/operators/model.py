@@ -48,7 +48,7 @@ def _logit(p: Column) -> Column:
 
 def fit_rates(train: DataFrame, features: list[str]) -> tuple[DataFrame, Column]:
     """Per (feature, value) smoothed log-odds offsets, and the overall log-odds as a scalar Column."""
-    overall = train.select(F.avg("label")).scalar()
+    overall = train.select((F.coalesce(F.sum("label"), F.lit(0.0)) + 1) / (F.count("label") + 2)).scalar()  # never 0 or 1
     stacked = train.select("label", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])).alias("kv")
     ).select("label", "kv.*")
