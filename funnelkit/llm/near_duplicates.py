@@ -100,16 +100,28 @@ def _prefixes(size: int, percent: int, classes):
                 facts.append((match, n, int(np.searchsorted(ordered, np.uint64(1 << 60)))))
                 grams.append(ordered[:min(n, base + match - 1)].view(np.int64))
             borders = np.cumsum([0, *map(len, grams)])
-            place = np.arange(borders[-1]) - np.repeat(borders[:-1], np.diff(borders))
             matches, n, rare = np.array(facts).T
             yield pa.RecordBatch.from_arrays(
                 [block.column("text_id"), pa.array(matches), pa.array(n), pa.array(rare),
-                 pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays(
-                     [pa.array(np.concatenate(grams)), pa.array(place)], ["gram", "place"]))],
+                 pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(np.concatenate(grams)))],
                 ["text_id", "matches", "n", "rare", "grams"])
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose n-gram stands in another row too, from rows sorted by n-gram."""
+    held, known = None, False
+    for batch in filter(len, batches):
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        gram = rows.column("gram").to_numpy()
+        same = gram[1:] == gram[:-1]
+        before = np.append(known, same)
+        yield rows.filter(pa.array(np.append((before[:-1] | same), False)))
+        held, known = rows.slice(len(rows) - 1), bool(before[-1])
+    if known:
+        yield held
+
+
 def _pairs(batches: Iterator[pa.RecordBatch], leaders: bool, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of texts under one n-gram, from rows sorted by n-gram and group: with the first text, or between groups.
 
@@ -210,18 +222,22 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_
     shared_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64(whole()).alias("text_id"), "text")
     classes = docs.sparkSession.sparkContext.broadcast(slot_classes(docs, size))
-    prefixes = (texts.mapInArrow(_prefixes(size, percent, classes), "text_id long, matches long, n long, rare long, grams array<struct<gram:long,place:long>>")
-                .dropDuplicates(["text_id"]).select("text_id", "matches", "n", "rare", F.inline("grams")))
+    prefixes = (texts.mapInArrow(_prefixes(size, percent, classes), "text_id long, matches long, n long, rare long, grams array<long>")
+                .dropDuplicates(["text_id"]).select("text_id", "matches", "n", F.col("rare").alias("group"), F.posexplode("grams").alias("place", "gram")))
+
+    def by_gram(rows: DataFrame) -> DataFrame:
+        return rows.repartition("gram").sortWithinPartitions("gram", "group", "text_id").select("gram", "group", "text_id", "matches", "n", "place")
 
-    def candidates(rows: DataFrame, leaders: bool) -> DataFrame:
-        ordered = rows.repartition("gram").sortWithinPartitions("gram", "group", "text_id").select("gram", "group", "text_id", "matches", "n", "place")
+    def candidates(ordered: DataFrame, leaders: bool) -> DataFrame:
         found = ordered.mapInArrow(lambda batches: _pairs(batches, leaders, percent), "a long, b long, need long")
         return found.groupBy("a", "b", "need").count().where("count >= need").select("a", "b")
 
-    first = verified(texts, candidates(prefixes.withColumn("group", F.col("rare")), True), size, percent)
+    # most n-grams stand in one text only; a checkpoint keeps partitions and their order
+    shared = by_gram(prefixes).mapInArrow(_shared, "gram long, group long, text_id long, matches long, n long, place int").checkpoint()
+    first = verified(texts, candidates(shared, True), size, percent)
     groups = components(first)
-    known = prefixes.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-    second = verified(texts, candidates(known, False), size, percent)
+    known = shared.drop("group").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+    second = verified(texts, candidates(by_gram(known), False), size, percent)
     groups = components(first.unionByName(second))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
