@@ -31,6 +31,8 @@ CHUNKS = 64
 MOST_NEEDED = 8
 #: Pairs up to this number (16 bytes each) are sent to the texts; more are joined by shuffling.
 SMALL_PAIRS = 500_000
+#: Pairs of one text that one task compares, about.
+PARTNERS = 1000
 
 
 def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -184,12 +186,26 @@ def _similar(size: int, percent: int):
 
 
 def verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of text ids whose n-gram sets are similar enough."""
+    """The pairs (a, b) of text ids whose n-gram sets are similar enough.
+
+    A text is sent once for up to PARTNERS of its pairs, whatever number of rows repeat it. Texts with
+    more partners stand first in their pairs, which are dealt over several tasks.
+    """
     pairs = pairs.checkpoint()
     few = F.broadcast if pairs.count() <= SMALL_PAIRS else (lambda x: x)
-    first = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")).join(few(pairs), "a").dropDuplicates(["a", "b"])
-    second = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")).join(few(pairs.select("b").distinct()), "b").dropDuplicates(["b"])
-    return first.join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, percent), "a long, b long").checkpoint()
+    busy = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count().where(F.col("count") > PARTNERS)
+    ranked = (pairs.join(busy.select(F.col("id").alias("a"), F.col("count").alias("of_a")), "a", "left")
+              .join(busy.select(F.col("id").alias("b"), F.col("count").alias("of_b")), "b", "left").fillna(0, ["of_a", "of_b"]))
+    swap = F.col("of_b") > F.col("of_a")
+    dealt = ranked.select(
+        F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"),
+        F.ceil(F.greatest("of_a", "of_b", F.lit(1)) / PARTNERS).alias("parts"),
+    ).select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part")).checkpoint()
+    first = (texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
+             .join(few(dealt.select("a", "part").distinct()), "a").dropDuplicates(["a", "part"]))
+    second = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")).join(few(dealt.select("b").distinct()), "b").dropDuplicates(["b"])
+    both = first.join(few(dealt), ["a", "part"]).join(second, "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, percent), "a long, b long").checkpoint()
 
 
 def components(links: DataFrame) -> DataFrame:
