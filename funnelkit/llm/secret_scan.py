@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.text import once, whole
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
+#: What may stand around the lines of a key: white space, also as escapes, quotes and marks of quoting or comments.
+AROUND = r"""(?:\\[nrt]|[\s"'>|#*,;\\])*+"""
+#: Base64 that belongs to a key: long runs, and shorter ones that end a line or the text.
+RUN = r"""(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=[\x20\t"',;]*+(?:[\r\n\\]|\z)))"""
+END = r"(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]{0,40}PRIVATE KEY-----"
+#: A private key goes on to its END line, or without one over its headers and all base64 that follows.
+PRIVATE = rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{END}|(?:{AROUND}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{AROUND}{RUN})*+)"
 #: Patterns by kind; a match counts if the given group has at least so many characters.
 RULES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "private": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    "private": (PRIVATE, 0, 1),
 }
 BASE = ("assign", "access", "hex")
 SPAN = "array<struct<start:int,rank:int,kind:string,stop:int>>"
