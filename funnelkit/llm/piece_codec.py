@@ -27,7 +27,7 @@ SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments a task remembers before it starts anew.
 MOST_SEGMENTS = 200_000
-#: Characters indexed at once; a longer segment is indexed alone.
+#: Characters indexed at once, about; from twice as many on, a segment is indexed in overlapping windows.
 MOST_INDEXED = 1 << 18
 #: Longer segments are merged one by one.
 LONG = 100
@@ -58,7 +58,7 @@ def suffix_array(chars: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, ordered by their first `depth` characters at least. Takes fewer than 2**21 characters."""
     ranks, order = pair_ranks(chars, np.zeros_like(chars))
     have = 1
-    while have < depth:
+    while have < min(depth, len(ranks)):
         later = np.zeros_like(ranks)
         later[:len(ranks) - have] = ranks[have:] + 1
         (ranks, order), have = pair_ranks(ranks, later), 2 * have
@@ -99,6 +99,18 @@ def occurrences(chars: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return edges
 
 
+def all_occurrences(chars: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`occurrences` for any number of characters, by windows that overlap by the longest piece less one character."""
+    windows, overlap = len(chars) // MOST_INDEXED, wanted.shape[1] - 1
+    if windows < 2:
+        return occurrences(chars, wanted)
+    step = -(-len(chars) // windows)
+    edges = np.empty((len(chars), overlap + 2), np.int32)
+    for begin in range(0, len(chars), step):
+        edges[begin:begin + step] = occurrences(chars[begin:begin + step + overlap], wanted)[:step]
+    return edges
+
+
 class Merger:
     """Joins neighbouring symbols of segments along the edges of their characters."""
 
@@ -192,7 +204,7 @@ class Encoder:
         sizes = np.array([len(s) for s in segments])
         begins = np.cumsum(sizes + 1) - sizes - 1
         chars[begins[1:] - 1] = 0x110000  # between segments, a character that no piece holds
-        edges = occurrences(chars, self.pieces.points)
+        edges = all_occurrences(chars, self.pieces.points)
         merger = Merger(edges, self.pieces.scores[self.pieces.ids])
         short = sizes <= LONG
         starts = merger.all_at_once(begins[short], sizes[short])
