@@ -9,48 +9,49 @@ alike two texts are, short or long.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.text import whole, word_list
+from funnelkit.sources.storage import shared_dir
 
-SLOTS = 1 << 20
 #: Random nested subsets: each draw starts with a quarter of the lexicon and halves it level by level.
 DRAWS = 10
 LEVELS = 10
 
 
-def band(docs: DataFrame, least: int = 2, most: float = 0.05) -> Column:
-    """The lexicon as a constant bit map over SLOTS word slots.
+def word_hashes(text: Column) -> Column:
+    """The distinct words of a text that is not null, as 64-bit hashes."""
+    return F.array_distinct(F.transform(word_list(text), lambda w: F.xxhash64(w)))
+
+
+def band(docs: DataFrame, least: int = 2, most: float = 0.05) -> DataFrame:
+    """The words (64-bit hashes) of at least `least` texts, and whether each is `common` or at least `frequent`.
 
-    A slot is in the band if the words in it occur in at least `least` texts and at most the share
-    `most` of all. Document frequencies cover every row; the map has a fixed size (128 KB) whatever
-    the corpus, so it travels inside the plan.
+    The lexicon is all but the common ones, which stand in more than the share `most` of all texts; frequent ones
+    stand in one of a thousand. Every row and every word counts; the table is kept in the shared folder.
     """
-    slots = F.array_distinct(F.transform(word_list(whole()), lambda w: F.xxhash64(w).bitwiseAND(F.lit(SLOTS - 1))))
-    texts = docs.count()
-    bits = (docs.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("texts"))
-            .where((F.col("texts") >= least) & (F.col("texts") <= max(least, most * texts)))
-            .groupBy(F.shiftright("slot", 6).alias("place"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).collect())
-    filled = dict(map(tuple, bits))
-    return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(SLOTS // 64))), ",").cast("array<bigint>")
+    total = docs.count()
+    words = docs.select(F.explode(word_hashes(whole())).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    path = f"{shared_dir(docs.sparkSession)}/lexicon-{uuid.uuid4().hex}"
+    words.where(F.col("texts") >= least).select("word", (F.col("texts") > max(least, most * total)).alias("common"),
+                                                (F.col("texts") * 1000 >= total).alias("frequent")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-def fingerprint(text: Column, lexicon: Column) -> Column:
+def fingerprint(text: Column, outside: Column) -> Column:
     """One hash per random lexicon subset, as text; '-' where a subset holds no word of the text.
 
+    `outside` has the hashes of all words of the text that are not in the lexicon, and maybe of others that are not.
     A text without words in the band is fingerprinted by all its words. Null texts are empty.
     """
-    words = F.array_distinct(F.transform(word_list(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)))
-
-    def known(h: Column) -> Column:
-        slot = h.bitwiseAND(F.lit(SLOTS - 1))
-        return F.call_function("getbit", F.get(lexicon, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
+    words = word_hashes(F.coalesce(text, F.lit("")))
 
     def chosen(all_words: Column) -> Column:
         return F.aggregate(F.array(all_words), F.array().cast("array<bigint>"), lambda _, x: F.aggregate(
-            F.array(F.filter(x, known)), x, lambda every, some: F.when(F.size(some) > 0, some).otherwise(every)))
+            F.array(F.array_except(x, outside)), x, lambda every, some: F.when(F.size(some) > 0, some).otherwise(every)))
 
     def hashed(terms: Column) -> Column:
         return F.when(F.size(terms) == 0, "-").otherwise(F.substring(F.lower(F.hex(F.xxhash64(terms))), -8, 8))
@@ -73,10 +74,23 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).when(F.size(pairs) == 0, 0.0).otherwise(same / F.size(pairs))
 
 
-def add_fingerprints(docs: DataFrame, lexicon: Column | None = None) -> DataFrame:
-    """Adds `fingerprint` of `text` to every row; equal texts get equal ones, whatever else a row holds."""
+def add_fingerprints(docs: DataFrame, lexicon: DataFrame | None = None, names: dict[str, str] | None = None) -> DataFrame:
+    """Adds `fingerprint` of `text` to every row; equal texts get equal ones, whatever else a row holds.
+
+    `names` gives other text columns and the names of their fingerprints; `lexicon` is a result of `band`.
+    """
     lexicon = band(docs) if lexicon is None else lexicon
-    return docs.withColumn("fingerprint", fingerprint(F.col("text"), lexicon))
+    names = names or {"text": "fingerprint"}
+    common = F.from_json(F.lit(str([r.word for r in lexicon.where("common").select("word").collect()])), "array<bigint>")
+    # Texts that share a key would share the words that are outside, which changes no fingerprint.
+    keyed = docs.withColumn("_key", F.xxhash64(*map(whole, names)))
+    words = keyed.select("_key", F.explode(F.array_distinct(F.flatten(F.array(*(word_hashes(whole(x)) for x in names))))).alias("word"))
+    # The number of common and frequent words has a bound set by the length of texts, not by how many there are.
+    rare = words.join(F.broadcast(lexicon.where("common OR frequent").select("word")), "word", "left_anti")
+    unknown = rare.join(lexicon.select("word"), "word", "left_anti").groupBy("_key").agg(F.collect_set("word").alias("_unknown"))
+    outside = F.concat(common, F.coalesce("_unknown", F.array().cast("array<bigint>")))
+    return keyed.join(unknown, "_key", "left").withColumns({name: fingerprint(F.col(x), outside) for x, name in names.items()}).select(
+        *docs.drop(*names.values()).columns, *names.values())
 
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
