@@ -1,7 +1,7 @@
 """Numpy views of Arrow text columns, shared by the operators that work on bytes.
 
 Texts are read as UTF-8 bytes straight from Arrow's buffers. Work is done on blocks
-of a few megabytes, so memory does not depend on how many rows a batch holds.
+of about a megabyte, so memory does not depend on how many rows a batch holds.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 #: A random odd-spread 64-bit value for each byte, for rolling hashes.
@@ -88,9 +88,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             begin = end
 
 
-def words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word (a run of bytes that are not white space) and its row."""
-    space = IS_SPACE[data]
+def words(data: np.ndarray, borders: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word (a run of bytes that are not in `gaps`, by default white space) and its row."""
+    space = gaps[data]
     edge = np.ones(len(data), bool)
     edge[1:] = space[:-1]
     edge[borders[:-1][borders[:-1] < len(data)]] = True

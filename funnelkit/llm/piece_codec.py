@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from funnelkit.llm.arrays import BLOCK_BYTES, blocks, pair_ranks
+from funnelkit.llm.arrays import blocks, pair_ranks
 from funnelkit.llm.text import whole
 
 SPACE = "▁"
@@ -249,7 +249,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model.value)
-        for block in blocks(batches, "text", BLOCK_BYTES // 2):
+        for block in blocks(batches, "text", 2 << 20):
             ids, borders = encoder.encode([t or "" for t in block.column("text").to_pylist()])
             made = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*block.columns, made], [*block.schema.names, "pieces"])
