@@ -11,7 +11,8 @@ from funnelkit.functions.clock import on_day
 from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, zero_fill_from_counts,
 )
-from funnelkit.plans.reports import area_report, branch_report
+from funnelkit.plans.reports import day_levels, split_levels
+from funnelkit.sources.storage import shared_dir
 from funnelkit.spec import COUNT_COLS, GROUP_KEYS, MILESTONE_TS, MILESTONES
 
 
@@ -24,7 +25,7 @@ def _check(frame: DataFrame, name: str, passed, detail) -> DataFrame:
 
 
 def consistency_checks(orders: DataFrame, dim: DataFrame, targets: DataFrame, day: dt.date, spec,
-                       area: DataFrame | None = None, branch: DataFrame | None = None) -> DataFrame:
+                       counts: DataFrame | None = None, levels: DataFrame | None = None) -> DataFrame:
     """One row per check with passed true or false and a short detail text.
 
     area_branch_counts: the nine count sums agree between area and branch reports.
@@ -32,12 +33,14 @@ def consistency_checks(orders: DataFrame, dim: DataFrame, targets: DataFrame, da
     class_bound: core + alt never exceeds the total on any area row.
     idle_sites_zero: every idle site is in the zero-filled site rows with zero counts.
 
-    A run that already holds the day's area and branch rows passes them in.
+    The orders are read once for the site counts, from which both levels are built, and once more for the
+    independent counts. A run that already holds the day's site counts and level rows passes them in.
     """
-    area = area if area is not None else area_report(orders, dim, targets, day, spec)
-    branch = branch if branch is not None else branch_report(orders, dim, targets, day, spec)
     scope = scope_filter(orders, spec.scope_regions, spec.order_type)
-    counts = milestone_counts(scope, day, spec.alt_patterns)
+    if counts is None:
+        shared_dir(orders.sparkSession)
+        counts = milestone_counts(scope, day, spec.alt_patterns).checkpoint()
+    area, branch = split_levels(levels if levels is not None else day_levels(orders, dim, targets, day, spec, counts))
 
     sums = area.select(F.lit("area").alias("src"), *COUNT_COLS).unionByName(
         branch.select(F.lit("branch").alias("src"), *COUNT_COLS)).groupBy().agg(
@@ -48,7 +51,7 @@ def consistency_checks(orders: DataFrame, dim: DataFrame, targets: DataFrame, da
                 F.concat_ws(",", *[F.concat(F.lit(f"{c}="), F.col(f"area_{c}"), F.lit("/"), F.col(f"branch_{c}"))
                                    for c in COUNT_COLS]))
 
-    direct = scope.select(*[on_day(MILESTONE_TS[m], day).alias(m) for m in MILESTONES])
+    direct = scope.where(F.greatest(*[F.coalesce(on_day(MILESTONE_TS[m], day), F.lit(False)) for m in MILESTONES])).select(*[on_day(MILESTONE_TS[m], day).alias(m) for m in MILESTONES])
     stacked = counts.select(F.lit("site").alias("src"), *[F.col(m).alias(m) for m in MILESTONES]).unionByName(
         direct.select(F.lit("scope").alias("src"), *[F.col(m).cast("long").alias(m) for m in MILESTONES]))
     per = stacked.groupBy().agg(*[F.coalesce(F.sum(F.when(F.col("src") == s, F.col(m))), F.lit(0)).alias(f"{s}_{m}")

@@ -25,11 +25,13 @@ from funnelkit.operators.lifecycle import order_backlog_history, order_cohort_co
 from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks
+from funnelkit.plans.kept_counts import KEPT_COUNTS, refresh
 from funnelkit.plans.reports import (
     area_report, attainment_history, branch_report, day_levels, event_date_range, latest_event_day, levels_by_day,
     month_to_date, multi_region_area_reports, report_backfill, roster_and_daily_aggregate, scorecard_history,
 )
 from funnelkit.sources import sinks
+from funnelkit.sources.parts import PartTable
 from funnelkit.sources.storage import job_dir, shared_dir
 from funnelkit.sources.tables import ORDER_DETAIL, Tables, check_schema, table_path
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
@@ -157,6 +159,13 @@ def site_milestone_counts_job(spark: SparkSession, root: str, day=None, spec: Re
     return milestone_counts(scope, resolve_day(t, day), spec.alt_patterns)
 
 
+def site_counts_table_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Site counts per order partition and day, kept as a table: a run counts only partitions whose files changed."""
+    table = PartTable(spark, job_dir(spark, "kept_counts", root, spec=spec), "event_date", KEPT_COUNTS)
+    refresh(Tables(spark, root).orders, table, spec)
+    return table.read()
+
+
 def idle_sites_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Region sites of the dimension with no scope order on any date; their targets still count."""
     t = Tables(spark, root)

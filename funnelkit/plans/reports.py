@@ -35,11 +35,15 @@ def _day_report(orders, dim, targets, day, spec: ReportSpec, level: str) -> Data
 
 
 def day_levels(orders: DataFrame, dim: DataFrame, targets: DataFrame, day,
-               spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Area and branch rows of one day (level, name, branch, row_no, measures), before the gate."""
+               spec: ReportSpec = DEFAULT_SPEC, counts: DataFrame | None = None) -> DataFrame:
+    """Area and branch rows of one day (level, name, branch, row_no, measures), before the gate.
+
+    `counts` may pass the day's counts of all site groups, so that the orders are not read.
+    """
     day = as_date(day)
     clock = ReportClock.for_day(day, spec)
-    rows = site_counts_zero_filled(orders, dim, day, spec)
+    rows = (site_counts_zero_filled(orders, dim, day, spec) if counts is None
+            else zero_fill_from_counts(counts, dimension_sites(dim, spec.dimension_region)))
     return both_levels(rows, dim, targets, F.lit(clock.period), F.lit(clock.day_type))
 
 

@@ -15,8 +15,10 @@ from funnelkit.operators import orders as order_ops
 from funnelkit.operators.levels import headline_metrics, region_total, target_gate
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks, require_passed
+from funnelkit.plans.kept_counts import KEPT_COUNTS, counts_on_day, refresh
 from funnelkit.plans.reports import day_levels, latest_event_day, split_levels
 from funnelkit.sources import sinks
+from funnelkit.sources.parts import PartTable
 from funnelkit.sources.storage import job_dir
 from funnelkit.sources.tables import Tables
 from funnelkit.spec import DEFAULT_SPEC, ReportSpec
@@ -31,10 +33,10 @@ def _publish(df: DataFrame, path: str, run_id: str) -> None:
 def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Run the report for `as_of` (default: the closing run of the latest event day).
 
-    The day's area and branch rows come from one aggregate and are persisted
-    (a few hundred rows), then reused by the status, the checks and every
-    output, so the order table is read once for the reports, once for the
-    checks' direct counts and once for the export. A no-data run publishes
+    The day's site counts come from the kept table, which first takes in the order
+    partitions that changed; area and branch rows are built from them once and
+    reused by the status, the checks and every output. Of the orders themselves only
+    changed partitions and the day's own rows, for the checks and the export, are read. A no-data run publishes
     only its status and withdraws what an earlier run of the same clock published.
     """
     t = Tables(spark, root)
@@ -44,14 +46,17 @@ def scheduled_report_run(spark: SparkSession, root: str, as_of=None, spec: Repor
     run_id = clock.as_of.strftime("r%Y%m%d%H%M%S")
     base = job_dir(spark, "scheduled_run", root, spec=spec)
 
-    levels = day_levels(t.orders, t.territory, t.targets, clock.report_date, spec).persist()
+    kept = PartTable(spark, job_dir(spark, "kept_counts", root, spec=spec), "event_date", KEPT_COUNTS)
+    refresh(t.orders, kept, spec)
+    counts = counts_on_day(kept.read(), clock.report_date).checkpoint()
+    levels = day_levels(t.orders, t.territory, t.targets, clock.report_date, spec, counts).persist()
     area, branch = split_levels(levels)
     try:
         status = board.report_status(area, branch, clock.report_date).first()
         export_rows = 0
         if status["status"] == "ok":
             require_passed(consistency_checks(t.orders, t.territory, t.targets, clock.report_date, spec,
-                                              area, branch))
+                                              counts, levels))
             grid = order_ops.detail_grid(order_ops.daily_detail(t.orders, clock.report_date, spec))
             export_rows = sinks.read_snapshot(spark, sinks.write_snapshot(grid, f"{base}/export", run_id)).count()
             gated = target_gate(levels)
