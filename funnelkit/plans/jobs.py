@@ -8,8 +8,8 @@ event_date in the order table (the last complete day of the snapshot).
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -234,21 +234,20 @@ def milestone_event_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.milestone_event_reconcile(t.orders, t.milestones)
 
 
-def order_changes_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the change feed into the order state: the snapshot under the stored changes.
+def _applied_changes(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Every order's winning change so far. Those not stored yet are stored first, so changes stay applied when their files leave the feed."""
+    from funnelkit.streaming.pipelines import stored_changes
+    stored = stored_changes(spark, job_dir(spark, "applied_changes", root))
+    new = merge.winning_changes(changes, keep_id=True).join(stored.read().select("change_id"), "change_id", "left_anti").checkpoint()
+    if not new.isEmpty():
+        stored.add(new, time.time_ns())
+    return stored.read()
 
-    A run stores only winning changes that are not stored yet, so it never rewrites the orders, and
-    changes stay applied when their files leave the feed.
-    """
+
+def order_changes_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into the order state: the snapshot under the stored changes, which a run only adds to."""
     t = Tables(spark, root)
-    path = job_dir(spark, "applied_changes", root)
-    new = merge.winning_changes(t.changes, keep_id=True)
-    try:
-        new = new.join(spark.read.parquet(path).select("change_id"), "change_id", "left_anti")
-    except AnalysisException:
-        pass  # nothing is stored yet
-    new.write.mode("append").parquet(path)
-    return merge.order_changes_merge(t.orders, spark.read.parquet(path))
+    return merge.order_changes_merge(t.orders, _applied_changes(spark, root, t.changes))
 
 
 def territory_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -471,4 +470,4 @@ def conformed_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFA
 def report_restatement_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Area figures of past days that change once the change feed is merged, and by how much."""
     t = Tables(spark, root)
-    return report_restatement(merge.snapshot_state(t.orders), merge.order_changes_merge(t.orders, t.changes), spec)
+    return report_restatement(merge.snapshot_state(t.orders), order_changes_merge_job(spark, root), spec)

@@ -117,10 +117,17 @@ def read_snapshot(spark: SparkSession, folder: str, fmt: str = "csv", schema=Non
     return reader.load(folder)
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of the snapshot that was committed last, if any."""
+    try:
+        return f"{path}/versions/" + spark.read.parquet(f"{path}/commits").agg(F.max_by("name", "committed_ns")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, fmt: str = "csv", schema=None) -> DataFrame:
     """The snapshot that was committed last."""
-    try:
-        name = spark.read.parquet(f"{path}/commits").agg(F.max_by("name", "committed_ns")).first()[0]
-    except AnalysisException as missing:
-        raise FileNotFoundError(f"no committed snapshot under {path}") from missing
-    return read_snapshot(spark, f"{path}/versions/{name}", fmt, schema)
+    folder = latest_snapshot(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
+    return read_snapshot(spark, folder, fmt, schema)

@@ -6,7 +6,7 @@ emit time. Redelivered events are exact copies with the same event_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.operators.funnel import class_count_aggs
@@ -36,9 +36,9 @@ def day_counts(events: DataFrame, spec) -> DataFrame:
             .select("report_date", *GROUP_KEYS, *COUNT_COLS))
 
 
-def day_close_time(grace_minutes: int):
-    """The moment a day stops accepting events: its end plus the grace period."""
-    return F.to_timestamp_ntz(F.date_format(F.date_add(event_day(), 1), "yyyy-MM-dd")) + \
+def day_close_time(grace_minutes: int, day: Column | None = None):
+    """The moment a day (by default the event's) stops accepting events: its end plus the grace period."""
+    return F.to_timestamp_ntz(F.date_format(F.date_add(event_day() if day is None else day, 1), "yyyy-MM-dd")) + \
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(grace_minutes))
 
 
@@ -89,9 +89,7 @@ def day_closing_batch(events: DataFrame, spec) -> DataFrame:
     stream_max = distinct.select(F.max("event_ts")).scalar()
     kept = marked.where(~F.col("late"))
     counts = day_counts(kept, spec)
-    closes = F.to_timestamp_ntz(F.date_format(F.date_add(F.col("report_date"), 1), "yyyy-MM-dd")) + \
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(spec.grace_minutes))
-    return counts.where(closes <= stream_max)
+    return counts.where(day_close_time(spec.grace_minutes, F.col("report_date")) <= stream_max)
 
 
 def late_event_summary(late_events: DataFrame, spec) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from funnelkit.operators.lifecycle import stalled_orders
 from funnelkit.plans import board
 from funnelkit.sources import sinks
+from funnelkit.sources.parts import PartTable
 from funnelkit.sources.storage import job_dir
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
 from funnelkit.streaming import events as ev_ops
 from funnelkit.streaming import pipelines
-from funnelkit.streaming.reports import NO_DAY, closing_area_reports, live_area_report, live_digests, live_levels, live_scorecard
+from funnelkit.streaming.reports import NO_DAY, closing_area_reports, day_sources, live_area_report, live_digests, live_levels, live_scorecard
 
 DAY_COUNT_COLS = ["report_date", *GROUP_KEYS, *COUNT_COLS]
 
@@ -29,7 +30,7 @@ def milestone_stream_ingest_job(spark: SparkSession, root: str, spec: ReportSpec
 def live_day_counts_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Per-day site counts kept current as milestone events stream in; late events still count."""
     paths = pipelines.run_live_counts(spark, root, spec)
-    return pipelines.read_stored(spark, paths["counts"], pipelines.STORED_COUNTS).select(*DAY_COUNT_COLS)
+    return pipelines.live_counts(spark, paths).read().select(*DAY_COUNT_COLS)
 
 
 def _live_output(spark: SparkSession, root: str, name: str, build: Callable[[SparkSession, dict[str, str]], DataFrame], spec: ReportSpec) -> DataFrame:
@@ -45,23 +46,38 @@ def stream_live_area_report_job(spark: SparkSession, root: str, day=None, spec:
     def build(session: SparkSession, paths: dict[str, str]) -> DataFrame:
         events = pipelines.read_stored(session, paths["events"], pipelines.STORED_EVENTS)
         latest = day or events.select(F.max(pipelines.DAY_COL)).first()[0] or NO_DAY
-        return live_area_report(session, root, paths["counts"], latest, spec)
+        return live_area_report(session, root, pipelines.live_counts(session, paths).read(), latest, spec)
     return _live_output(spark, root, f"area_report-{day or 'latest'}", build, spec)
 
 
+def _live_days(spark: SparkSession, root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]], spec: ReportSpec) -> dict[str, DataFrame]:
+    """Runs the live counts with outputs made from every day's levels; a batch replaces only days for which something changed."""
+    def table(session: SparkSession, paths: dict[str, str], name: str) -> PartTable:
+        schema = outputs[name](live_levels(session, root, session.createDataFrame([], pipelines.STORED_COUNTS), set(), spec)).schema
+        return PartTable(session, f"{paths['outputs']}/{name}", "report_date", schema)
+
+    def refresh(session: SparkSession, paths: dict[str, str]) -> None:
+        counts = pipelines.live_counts(session, paths).read().checkpoint()
+        sources = day_sources(session, root, counts)
+        for name, build in outputs.items():
+            stored = table(session, paths, name)
+            stale = stored.stale(sources)
+            stored.update(sources, build(live_levels(session, root, counts, stale, spec)) if stale else None)
+
+    paths = pipelines.run_live_counts(spark, root, spec, refresh=refresh)
+    return {name: table(spark, paths, name).read() for name in outputs}
+
+
 def live_scorecard_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every day's display scorecard as cells under three header levels, rebuilt from live counts after each batch."""
-    return _live_output(spark, root, "scorecard", lambda session, paths: live_scorecard(live_levels(session, root, paths["counts"], spec), spec), spec)
+    """Every day's display scorecard as cells under three header levels, kept current as events arrive."""
+    return _live_days(spark, root, {"scorecard": lambda levels: live_scorecard(levels, spec)}, spec)["scorecard"]
 
 
 def live_leaderboards_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every day's four leaderboards, rebuilt from live counts after each batch; a text digest per day is stored beside them."""
-    def build(session: SparkSession, paths: dict[str, str]) -> DataFrame:
-        levels = live_levels(session, root, paths["counts"], spec)
-        boards = board.leaderboards(levels, ["report_date"])
-        sinks.write_snapshot(live_digests(levels, boards, spec), f"{paths['outputs']}/digests", "live", "parquet")
-        return boards.drop("line")
-    return _live_output(spark, root, "leaderboards", build, spec)
+    """Every day's four leaderboards, kept current as events arrive; a text digest per day is stored beside them."""
+    boards = lambda levels: board.leaderboards(levels, ["report_date"])
+    outputs = {"digests": lambda levels: live_digests(levels, boards(levels), spec), "leaderboards": lambda levels: boards(levels).drop("line")}
+    return _live_days(spark, root, outputs, spec)["leaderboards"]
 
 
 def stalled_order_alerts_job(spark: SparkSession, root: str, wait_days: int = 7, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:

@@ -2,11 +2,10 @@
 
 Each pipeline reads its table as a file stream with a declared schema and
 handles every micro-batch in foreachBatch, writing to tables under the shared
-checkpoint folder. Every write is idempotent for its batch: events are
-appended only when their event_id is not stored yet (looked up in the day
-partitions the batch touches), and derived tables replace whole partitions.
-So a batch replayed after a failure, or a restart from the checkpoint, neither
-loses nor double-counts anything.
+checkpoint folder. Redelivered events are dropped by the stream's own state, which
+looks up only the ids of a batch. What a batch adds is stored under its number: a
+replay after a failure, or a restart from the checkpoint, writes the same rows to
+the same place, so nothing is lost or counted twice. Earlier events are never read again.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 from funnelkit.functions.clock import ntz_literal
 from funnelkit.operators.merge import STATE_COLS, order_changes_merge, winning_changes
 from funnelkit.sources import sinks
+from funnelkit.sources.layers import LayeredTable
 from funnelkit.sources.storage import job_dir
 from funnelkit.sources.tables import ORDER_CHANGES, ORDER_MILESTONES, scan_orders, stream_table
 from funnelkit.spec import COUNT_COLS, DEFAULT_SPEC, GROUP_KEYS, ReportSpec
@@ -30,13 +30,14 @@ EVENT_COLS = [f.name for f in ORDER_MILESTONES.fields]
 DAY_COL = "event_day"
 # Stored event tables: the delivered columns plus the day partition.
 STORED_EVENTS = T.StructType([*ORDER_MILESTONES.fields, T.StructField(DAY_COL, T.DateType(), True)])
+BATCHED_EVENTS = T.StructType([*STORED_EVENTS, T.StructField("batch_id", T.LongType(), True)])
 # Stored day counts: report_date partition plus site group and the nine counts.
 STORED_COUNTS = T.StructType(
     [T.StructField(k, T.StringType(), True) for k in GROUP_KEYS]
     + [T.StructField(c, T.LongType(), True) for c in COUNT_COLS]
     + [T.StructField("report_date", T.DateType(), True)])
 # Bumped when the layout of stored stream state changes, so old state is never mixed in.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -53,31 +54,33 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], schema)
 
 
-def _batch_days(batch: DataFrame) -> list:
-    """The distinct event days of one micro-batch (a handful of dates)."""
-    return [r[0] for r in batch.select(F.to_date("event_ts").alias("d")).distinct().collect() if r[0] is not None]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def append_new_events(spark: SparkSession, batch: DataFrame, path: str) -> list:
-    """Append the batch's events whose event_id is not stored yet; return the days touched.
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Runs the stream over what has arrived. State, such as the ids of all events, is kept on disk, not in memory."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
-    Only the stored partitions of the batch's days are read for the lookup
-    (a redelivery has the same event_ts, hence the same day partition).
-    """
-    distinct = batch.select(*EVENT_COLS).dropDuplicates(["event_id"]).withColumn(DAY_COL, F.to_date("event_ts"))
-    days = _batch_days(distinct)
-    stored = _read_or_none(spark, path)
-    if stored is not None and days:
-        known = stored.where(F.col(DAY_COL).isin(days)).select("event_id")
-        distinct = distinct.join(known, "event_id", "left_anti")
-    distinct.hint("rebalance", DAY_COL).write.mode("append").partitionBy(DAY_COL).parquet(path)
-    return days
 
+def summed_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("report_date", *GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in COUNT_COLS])
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+def store_events(events: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Stores a batch's events by day and returns them as stored, so that what follows does not run the stream's state again."""
+    session = events.sparkSession
+    dated = events.select(*EVENT_COLS, F.to_date("event_ts").alias(DAY_COL), F.lit(batch_id).cast("long").alias("batch_id"))
+    sinks.replace_partitions(dated, path, [DAY_COL, "batch_id"])
+    return read_stored(session, path, BATCHED_EVENTS).where(F.col("batch_id") == batch_id)
 
 
 # ---- live counts (and the ingested event table) ---------------------------------------------
@@ -87,13 +90,17 @@ def live_paths(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC)
     return {k: f"{base}/{k}" for k in ("events", "counts", "outputs", "_checkpoint")}
 
 
+def live_counts(spark: SparkSession, paths: dict[str, str]) -> LayeredTable:
+    """The day counts: what each batch added, summed on reading."""
+    return LayeredTable(spark, paths["counts"], STORED_COUNTS, summed_counts)
+
+
 def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC,
                     max_files_per_trigger: int | None = None,
                     refresh: Callable[[SparkSession, dict[str, str]], None] | None = None) -> dict[str, str]:
     """Ingest events exactly once and keep per-day site counts current.
 
-    After each batch the days it touched are recounted from the stored events
-    and their partitions replaced in the counts table. `refresh` then rebuilds
+    Each batch adds the counts of its own new events. `refresh` then brings up to date
     whatever is made from them; it also runs when no new events have come, as
     another run may have stored them.
     """
@@ -102,15 +109,14 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        days = append_new_events(session, batch, paths["events"])
-        if days:
-            stored = read_stored(session, paths["events"], STORED_EVENTS).where(F.col(DAY_COL).isin(days))
-            sinks.replace_partitions(ev_ops.day_counts(stored, spec), paths["counts"], ["report_date"])
+        stored = store_events(batch, paths["events"], batch_id)
+        live_counts(session, paths).add(ev_ops.day_counts(stored, spec), batch_id)
         if refresh:
             refresh(session, paths)
             refreshed.append(batch_id)
 
-    _run(stream_table(spark, root, "order_milestones", max_files_per_trigger), handle, paths["_checkpoint"])
+    stream = stream_table(spark, root, "order_milestones", max_files_per_trigger).dropDuplicates(["event_id"])
+    _run(stream, handle, paths["_checkpoint"])
     if refresh and not refreshed:
         refresh(spark, paths)
     return paths
@@ -120,7 +126,10 @@ def run_live_counts(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
 
 def closing_paths(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, str]:
     base = job_dir(spark, f"closing_{STATE_VERSION}", root, spec=spec)
-    return {k: f"{base}/{k}" for k in ("accepted", "late", "progress", "closed", "_checkpoint")}
+    return {k: f"{base}/{k}" for k in ("marked", "open", "progress", "late", "closed", "_checkpoint")}
+
+
+LATEST = T.StructType([T.StructField("max_event_ts", T.TimestampNTZType())])
 
 
 def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC,
@@ -129,96 +138,67 @@ def run_day_closing(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_S
 
     Lateness is decided per event, in arrival order, against the greatest
     event_ts of everything that arrived before it: the maximum carried from
-    earlier batches (stored per batch in `progress`) combined with a running
-    maximum inside the batch. Non-late scope events go to `accepted`, late
-    ones to `late`. Days whose end plus grace is not after the overall maximum
-    are closed: their counts are written to `closed` once (replaying a batch
-    rewrites the same partition with the same rows).
+    earlier batches combined with a running maximum inside the batch. Besides that
+    maximum, only the counts of days that are still open are carried: a batch adds
+    those of its own events. Days whose end plus grace is not after the overall
+    maximum are closed: their counts go to `closed` once, and late events to `late`.
     """
     paths = closing_paths(spark, root, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        distinct = batch.select(*EVENT_COLS).dropDuplicates(["event_id"])
-        days = _batch_days(distinct)
-        progress = _read_or_none(session, paths["progress"])
-        carried = None
-        if progress is not None:
-            carried = progress.where(F.col("batch_id") < batch_id).select(F.max("max_event_ts")).first()[0]
-        carried_col = ntz_literal(carried) if carried is not None else None
-        marked = ev_ops.mark_late(distinct, spec.grace_minutes, carried_col).persist()
-        try:
-            batch_max = marked.select(F.max("event_ts")).first()[0]
-            overall = max([x for x in (carried, batch_max) if x is not None], default=None)
-            tagged = marked.withColumn(DAY_COL, F.to_date("event_ts"))
-            scoped = ev_ops.scope_events(tagged, spec)
-            # Lateness is settled above on the whole batch, so a batch replayed after a stop marks every
-            # event as before; only then are events left out that an earlier delivery has stored.
-            for name in ("accepted", "late"):
-                stored = _read_or_none(session, paths[name])
-                if stored is not None and days:
-                    scoped = scoped.join(stored.where(F.col(DAY_COL).isin(days)).select("event_id"), "event_id", "left_anti")
-            scoped = scoped.select(*EVENT_COLS, "late", DAY_COL).persist()
-            scoped.count()
-            for name, keep in (("accepted", ~F.col("late")), ("late", F.col("late"))):
-                (scoped.where(keep).drop("late").hint("rebalance", DAY_COL)
-                 .write.mode("append").partitionBy(DAY_COL).parquet(paths[name]))
-            scoped.unpersist()
-        finally:
-            marked.unpersist()
+        progress = LayeredTable(session, paths["progress"], LATEST, lambda rows: rows.groupBy().agg(F.max("max_event_ts").alias("max_event_ts")))
+        emitted = [r[0] for r in read_stored(session, paths["closed"], STORED_COUNTS).select("report_date").distinct().collect()]
+        open_days = LayeredTable(session, paths["open"], STORED_COUNTS, summed_counts, lambda rows: rows.where(~F.col("report_date").isin(emitted)))
+        carried = progress.read(before=batch_id).first()[0]
+        marked = ev_ops.mark_late(batch.select(*EVENT_COLS), spec.grace_minutes, None if carried is None else ntz_literal(carried))
+        marked.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths["marked"])
+        stored = _read_or_none(session, paths["marked"], T.StructType([*ORDER_MILESTONES, T.StructField("late", T.BooleanType()), T.StructField("batch_id", T.LongType())]))
+        if stored is None:
+            return  # no event has arrived yet
+        stored = stored.where(F.col("batch_id") == batch_id)
+        progress.add(stored.select(F.max("event_ts").alias("max_event_ts")), batch_id)
+        late = ev_ops.scope_events(stored.where("late"), spec).select(*EVENT_COLS, F.to_date("event_ts").alias(DAY_COL), "batch_id")
+        sinks.replace_partitions(late, paths["late"], ["batch_id"])
+        open_days.add(ev_ops.day_counts(stored.where("NOT late"), spec), batch_id)
+        overall = progress.read().first()[0]
         if overall is not None:
-            sinks.replace_partitions(
-                session.range(1).select(F.lit(batch_id).alias("batch_id"),
-                                        ntz_literal(overall).alias("max_event_ts")),
-                paths["progress"], ["batch_id"])
-            _emit_closed_days(session, paths, overall, spec)
+            due = ev_ops.day_close_time(spec.grace_minutes, F.col("report_date")) <= ntz_literal(overall)
+            sinks.replace_partitions(open_days.read().where(due & ~F.col("report_date").isin(emitted)), paths["closed"], ["report_date"])
 
-    _run(stream_table(spark, root, "order_milestones", max_files_per_trigger), handle, paths["_checkpoint"])
+    stream = stream_table(spark, root, "order_milestones", max_files_per_trigger).dropDuplicates(["event_id"])
+    _run(stream, handle, paths["_checkpoint"])
     return paths
 
 
-def _emit_closed_days(spark: SparkSession, paths: dict[str, str], overall, spec: ReportSpec) -> None:
-    accepted = _read_or_none(spark, paths["accepted"])
-    if accepted is None:
-        return
-    closed = _read_or_none(spark, paths["closed"])
-    emitted = set() if closed is None else {r[0] for r in closed.select("report_date").distinct().collect()}
-    close_at = F.to_timestamp_ntz(F.date_format(F.date_add(F.col(DAY_COL), 1), "yyyy-MM-dd")) + \
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(spec.grace_minutes))
-    due = [r[0] for r in accepted.select(DAY_COL).distinct().where(close_at <= ntz_literal(overall))
-           .collect() if r[0] not in emitted]
-    if due:
-        counts = ev_ops.day_counts(accepted.where(F.col(DAY_COL).isin(due)), spec)
-        sinks.replace_partitions(counts, paths["closed"], ["report_date"])
-
-
 # ---- change feed -----------------------------------------------------------------------------
 
-# Winning changes of each batch as stored: the state columns, the change and the batch it came with.
-STORED_CHANGES = T.StructType([f for f in ORDER_CHANGES.fields if f.name in (*STATE_COLS, "change_id")] + [T.StructField("batch_id", T.LongType())])
+# Winning changes as stored: the state columns and the change they came with.
+STORED_CHANGES = T.StructType([f for f in ORDER_CHANGES.fields if f.name in (*STATE_COLS, "change_id")])
 
 
 def change_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    base = job_dir(spark, "change_merge_v2", root)
+    base = job_dir(spark, f"change_merge_{STATE_VERSION}", root)
     return {k: f"{base}/{k}" for k in ("changes", "_checkpoint")}
 
 
+def stored_changes(spark: SparkSession, path: str) -> LayeredTable:
+    """The winning change of every order, as batches have brought them."""
+    return LayeredTable(spark, path, STORED_CHANGES, lambda rows: winning_changes(rows, keep_id=True))
+
+
 def run_change_merge(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> dict[str, str]:
     """Store the winning change per order of each micro-batch of the change feed.
 
-    A batch writes only its own changes, into its own partition, which a replay replaces. The orders
-    themselves are never rewritten: `latest_state` puts the changes over them.
+    A batch writes only its own changes. The orders themselves are never rewritten:
+    `latest_state` puts the changes over them.
     """
     paths = change_paths(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = winning_changes(batch, keep_id=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(changes, paths["changes"], ["batch_id"])
-
-    _run(stream_table(spark, root, "order_changes", max_files_per_trigger), handle, paths["_checkpoint"])
+    _run(stream_table(spark, root, "order_changes", max_files_per_trigger),
+         lambda batch, batch_id: stored_changes(batch.sparkSession, paths["changes"]).add(batch, batch_id), paths["_checkpoint"])
     return paths
 
 
 def latest_state(spark: SparkSession, root: str, paths: dict[str, str]) -> DataFrame:
     """The current order state (one row per order_id): the snapshot under all stored changes."""
-    return order_changes_merge(scan_orders(spark, root), read_stored(spark, paths["changes"], STORED_CHANGES))
+    return order_changes_merge(scan_orders(spark, root), stored_changes(spark, paths["changes"]).read())

@@ -21,14 +21,13 @@ from funnelkit.spec import COUNT_COLS, GROUP_KEYS, DEFAULT_SPEC, ReportSpec
 NO_DAY = dt.date(1970, 1, 1)
 
 
-def live_area_report(spark: SparkSession, root: str, counts_path: str, day,
+def live_area_report(spark: SparkSession, root: str, counts: DataFrame, day,
                      spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The area report for `day` from stored live counts.
 
     Every site group with a scope event on any day is a site row (zeros when
     it has none on the day); idle sites are region sites no group covers.
     """
-    counts = read_stored(spark, counts_path, STORED_COUNTS)
     day = as_date(day)
     clock = ReportClock.for_day(day, spec)
     roster = counts.select(*GROUP_KEYS).distinct()
@@ -46,12 +45,21 @@ def _day_range(counts: DataFrame) -> tuple[dt.date, dt.date]:
     return (first, last) if first else (NO_DAY, NO_DAY)
 
 
-def live_levels(spark: SparkSession, root: str, counts_path: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Gated area and branch rows of every day with scope events, from stored live counts."""
-    counts = read_stored(spark, counts_path, STORED_COUNTS)
-    levels = levels_from_counts(counts.select(*GROUP_KEYS).distinct(), counts, scan_territory(spark, root),
-                                scan_targets(spark, root), *_day_range(counts), spec)
-    return target_gate(levels).join(counts.select("report_date").distinct(), "report_date", "left_semi")
+def day_sources(spark: SparkSession, root: str, counts: DataFrame) -> dict[str, str]:
+    """For every day with counts, a digest of all that its reports are made from: its counts, all site groups, territory and targets."""
+    digest = lambda columns: F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
+    shared = [rows.select(digest(rows.columns)).first()[0]
+              for rows in (counts.select(*GROUP_KEYS).distinct(), scan_territory(spark, root), scan_targets(spark, root))]
+    days = counts.groupBy("report_date").agg(digest(counts.columns)).collect()
+    return {day.isoformat(): f"{own} {shared}" for day, own in days}
+
+
+def live_levels(spark: SparkSession, root: str, counts: DataFrame, days: set[str], spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Gated area and branch rows of the given days, from live counts of all days."""
+    wanted = [dt.date.fromisoformat(d) for d in sorted(days)]
+    first, last = (wanted[0], wanted[-1]) if wanted else (NO_DAY, NO_DAY)
+    levels = levels_from_counts(counts.select(*GROUP_KEYS).distinct(), counts, scan_territory(spark, root), scan_targets(spark, root), first, last, spec)
+    return target_gate(levels).where(F.col("report_date").isin(wanted))
 
 
 def live_scorecard(levels: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:

@@ -61,7 +61,7 @@ def test_live_counts_in_batches_equal_batch(spark, data_dir, scratch):
     cols = ["report_date", "branch", "wok", "sto_co", "io", "re", "ps", "io_core", "re_core", "ps_core",
             "io_alt", "re_alt", "ps_alt"]
     expected = ev_ops.day_counts(scan_milestones(spark, src).dropDuplicates(["event_id"]), DEFAULT_SPEC)
-    assert _rows(spark.read.parquet(paths["counts"]), cols) == _rows(expected, cols)
+    assert _rows(pipelines.live_counts(spark, paths).read(), cols) == _rows(expected, cols)
     stored = spark.read.parquet(paths["events"])
     assert stored.count() == stored.select("event_id").distinct().count()
     assert stored.count() == scan_milestones(spark, src).select("event_id").distinct().count()
