@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.operators.funnel import daily_counts, milestone_events, scope_filter
@@ -26,7 +26,7 @@ TICK_MINUTE = 15
 N_HOURLY = LAST_TICK_HOUR - FIRST_TICK_HOUR + 1
 
 
-def _tick_time(day, idx):
+def tick_time(day: Column, idx: Column) -> Column:
     """Tick idx of a day: idx 0..13 are 10:15..23:15, idx 14 is the next day's closing run."""
     midnight = F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
     hourly = midnight + F.make_dt_interval(F.lit(0), idx + FIRST_TICK_HOUR, F.lit(TICK_MINUTE))
@@ -34,32 +34,22 @@ def _tick_time(day, idx):
     return F.when(idx < N_HOURLY, hourly).otherwise(closing)
 
 
+def tick_index(day: Column, ts: Column) -> Column:
+    """The first tick of `day` at or after a time of that day."""
+    late = F.timestamp_diff("MICROSECOND", tick_time(day, F.lit(0)), ts)
+    return F.when(late <= 0, F.lit(0)).otherwise(F.least(F.ceil(late / F.lit(3_600_000_000)), F.lit(N_HOURLY))).cast("int")
+
+
 def intraday_snapshots(orders: DataFrame, spec) -> DataFrame:
     """For every day and active site group, the day-to-date counts at each hourly run.
 
-    Each milestone is placed at the first tick at or after its time; counts per
-    tick are summed, every (day, group) gets all 15 ticks, and a running sum
-    over a window of 15 rows per (day, group) turns them into day-to-date counts.
+    Each milestone is placed at the first tick at or after its time and counted there. One row per day
+    and group then holds its ticks, and running sums inside that row give the day-to-date counts.
     """
-    scope = scope_filter(orders, spec.scope_regions, spec.order_type)
-    ev = milestone_events(scope)
-    first_tick = _tick_time(F.col("report_date"), F.lit(0))
-    late = F.timestamp_diff("MICROSECOND", first_tick, F.col("ts"))
-    idx = F.when(late <= 0, F.lit(0)).otherwise(
-        F.least(F.ceil(late / F.lit(3_600_000_000)), F.lit(N_HOURLY))).cast("int")
-    per_tick = ev.withColumn("tick_idx", idx).groupBy("report_date", *GROUP_KEYS, "tick_idx").agg(
+    ev = milestone_events(scope_filter(orders, spec.scope_regions, spec.order_type))
+    per_tick = ev.groupBy("report_date", *GROUP_KEYS, tick_index(F.col("report_date"), F.col("ts")).alias("tick")).agg(
         *[F.count(F.when(F.col("milestone") == m, 1)).alias(m) for m in MILESTONES])
-    days = per_tick.select("report_date", *GROUP_KEYS).distinct()
-    grid = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(N_HOURLY))).alias("tick_idx"))
-    keys = ["report_date", *GROUP_KEYS, "tick_idx"]
-    r = per_tick.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *MILESTONES)
-    cond = None
-    for k in keys:
-        c = grid[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    filled = grid.join(r, cond, "left")
-    w = (Window.partitionBy("report_date", *GROUP_KEYS).orderBy("tick_idx")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return filled.select(
-        "report_date", _tick_time(F.col("report_date"), F.col("tick_idx")).alias("tick"), *GROUP_KEYS,
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).cast("long").alias(m) for m in MILESTONES])
+    groups = per_tick.groupBy("report_date", *GROUP_KEYS).agg(F.collect_list(F.struct("tick", *MILESTONES)).alias("counts"))
+    ticks = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(N_HOURLY))).alias("idx"))
+    until = lambda m: F.aggregate("counts", F.lit(0).cast("long"), lambda done, x: done + F.when(x["tick"] <= F.col("idx"), x[m]).otherwise(0))
+    return ticks.select("report_date", tick_time(F.col("report_date"), F.col("idx")).alias("tick"), *GROUP_KEYS, *[until(m).alias(m) for m in MILESTONES])

@@ -111,7 +111,7 @@ def _join_lines(kind: str) -> Column:
 
 def digest(boards: DataFrame, headline: DataFrame, clock: ReportClock, label: str) -> DataFrame:
     """One text row per run: title, headlines, conversion and the four boards."""
-    state = "final" if clock.closing else f"as of {clock.label.strftime('%H:%M')}"
+    state = "Closing" if clock.closing else f"as of {clock.label.strftime('%H:%M')}"
     texts = digest_texts(boards, headline, F.lit(f"Order funnel of {clock.report_date.isoformat()}, {state}"), label)
     return texts.select(F.lit(clock.report_date).alias("report_date"), F.lit(clock.closing).alias("closing"), "*")
 

@@ -109,7 +109,8 @@ def digest_job(spark: SparkSession, root: str, as_of=None, spec: ReportSpec = DE
     """One text digest for a run: title, IO and PS headlines, conversion and the four boards."""
     t = Tables(spark, root)
     clock = ReportClock.at(as_of if as_of is not None else default_as_of(t, spec), spec)
-    gated = _gated(t, clock.report_date, spec)
+    shared_dir(spark)
+    gated = _gated(t, clock.report_date, spec).checkpoint()  # a row for each area and branch, read by boards and headlines
     return board.digest(board.leaderboards(gated), headline_metrics(_total(gated)), clock, spec.total_label)
 
 
@@ -275,15 +276,16 @@ def order_fact_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Load raw order extracts: declared schema checked, repeats dropped, stored by event_date.
 
     Backward rows (re_ts or ps_ts before io_ts) stay in the table and are also
-    listed in a side table. Partitions are replaced, so a rerun never duplicates.
+    listed in a side table. A run commits the whole table anew, so an order that has moved
+    to another day leaves no row behind, and a rerun never duplicates.
     """
     path = table_path(root, "order_detail")
     check_schema(spark, path, ORDER_DETAIL)
     raw = spark.read.schema(ORDER_DETAIL).parquet(path)
     rows = raw.dropDuplicates(["order_id"])
     base = job_dir(spark, "order_fact", root)
-    sinks.replace_partitions(rows, f"{base}/orders", ["event_date"])
-    stored = spark.read.schema(ORDER_DETAIL).parquet(f"{base}/orders")
+    folder = sinks.write_snapshot(rows, f"{base}/orders", "orders", "parquet", partition_cols=("event_date",))
+    stored = spark.read.schema(ORDER_DETAIL).parquet(folder)
     backward = stored.where((F.col("re_ts") < F.col("io_ts")) | (F.col("ps_ts") < F.col("io_ts")))
     backward.select("order_id", "io_ts", "re_ts", "ps_ts").write.mode("overwrite").parquet(f"{base}/backward")
     return stored.select("order_id", "sto_co", "region", "order_type", "io_ts", "ps_ts", "last_update",
@@ -412,6 +414,13 @@ def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
     return io_day_forecast(Tables(spark, root).orders, spec, as_date(cutoff))
 
 
+def day_end_projection_job(spark: SparkSession, root: str, first=FORECAST_CUTOFF, last=dt.date(2024, 6, 30),
+                           spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """At each hourly run, every branch's orders so far and how many the day will end with."""
+    from funnelkit.operators.projection import day_end_projection
+    return day_end_projection(Tables(spark, root).orders, spec, as_date(first), as_date(last))
+
+
 def attainment_history_job(spark: SparkSession, root: str, first=None, last=None,
                            spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Gated area and branch attainment for every day of the order history (or a range)."""

@@ -92,13 +92,13 @@ def replace_days(df: DataFrame, path: str, column: str, first: dt.date, last: dt
         clear_partition(spark, path, column, day)
 
 
-def write_snapshot(df: DataFrame, path: str, snapshot_id: str, fmt: str = "csv", header: bool = True) -> str:
+def write_snapshot(df: DataFrame, path: str, snapshot_id: str, fmt: str = "csv", header: bool = True, partition_cols: tuple[str, ...] = ()) -> str:
     """Write one snapshot to a new folder, make it the current one, and return the folder.
 
     An empty snapshot still writes its header, so it replaces the previous one.
     """
     name = f"{snapshot_id}-{uuid.uuid4().hex}"
-    w = df.write.format(fmt)
+    w = (df.hint("rebalance", *partition_cols) if partition_cols else df).write.format(fmt).partitionBy(*partition_cols)
     if fmt == "csv":
         w = w.option("header", header).option("emptyValue", "")
     w.save(f"{path}/versions/{name}")
