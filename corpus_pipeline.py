@@ -2,6 +2,10 @@
 
 Every stage is a function of (spark, docs, folder): it gets what the stage before it kept and
 returns documents again; the last adds their token ids. `folder` holds the labels.
+
+All other columns pass through unchanged, whatever their names, except n_chars where the text changes. Null
+texts are empty and fail the quality rules; null sources are one source. Repeated rows are near duplicates of
+each other. Tables without rows stay empty.
 """
 
 from __future__ import annotations
@@ -17,15 +21,27 @@ from funnelkit.llm.text import whole, word_count
 from funnelkit.sources.storage import shared_dir
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator works on, and all others in one, so that it cannot mistake them for its own."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in used)).alias("_rest"))
+
+
+def unpacked(rows: DataFrame, like: DataFrame, *used: str) -> DataFrame:
+    """The columns of `like` from packed rows, with n_chars of the text they have now."""
+    kinds = {f.name: f.dataType for f in like.schema}
+    of = {"n_chars": F.char_length("text").cast(kinds["n_chars"])} | {c: F.col(c) for c in used}
+    return rows.select(*(of.get(c, F.col("_rest")[c]).alias(c) for c in like.columns))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the learned quality rules keep."""
-    judged = quality_rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where("kept").select(docs.columns)
+    judged = quality_rules.judge(packed(docs, "doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet"))
+    return unpacked(judged.where("kept"), docs, "doc_id", "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, by five-word n-grams and a similarity of 0.8."""
-    groups = near_duplicates.group_near_duplicates(docs)
+    groups = near_duplicates.group_near_duplicates(docs.select("doc_id", "text"))
     leading = groups.where("leads").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(whole()) == F.col("_text"))
     return docs.join(leading, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
@@ -33,17 +49,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each secret replaced by its kind in square brackets."""
-    found, _ = secret_scan.scan(docs)
-    text = secret_scan.masked(F.col("text"), F.col("findings"))
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found, _ = secret_scan.scan(packed(docs, "text"))
+    return unpacked(found.withColumn("text", secret_scan.masked(F.col("text"), F.col("findings"))), docs, "text")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in the amounts that their source's target asks for: left out, cut, or repeated."""
-    sized = docs.withColumn("size", word_count(whole()))
+    """Whole documents, left out, kept or repeated as their source's target asks."""
+    sized = packed(docs, "doc_id", "source", "text").withColumn("size", word_count(whole()))
     mixed = source_mix.mix(sized, source_mix.source_targets(sized.select("source", "size")))
-    taken = source_mix.take(mixed)
-    return taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return unpacked(source_mix.take_whole(mixed), docs, "doc_id", "source", "text")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
