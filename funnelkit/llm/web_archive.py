@@ -222,7 +222,9 @@ def find_captures(urls: DataFrame, folder: str) -> DataFrame:
                     yield _batch(found, PLACE)
 
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
-    return (keys.mapInArrow(deal, "key string, shard string").repartition("shard").sortWithinPartitions("shard", "key")
+    # rows are few but stand for much reading, so their tasks are not put together
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (keys.mapInArrow(deal, "key string, shard string").repartition(tasks, "shard").sortWithinPartitions("shard", "key")
             .mapInArrow(look_up, PLACE))
 
 
@@ -253,7 +255,8 @@ def read_captures(places: DataFrame, folder: str) -> DataFrame:
             yield read(near)
 
     stretch = F.floor(F.col("start") / STRETCH)
-    return places.repartition("archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(run, RECORD)
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(run, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
