@@ -74,6 +74,12 @@ def take(mixed: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.when(F.col("_left") > 0, first_words(F.col("text"), F.col("_left"))).otherwise(F.col("text"))).drop("_left")
 
 
+def take_whole(mixed: DataFrame) -> DataFrame:
+    """The mix in whole texts: each row as many times as comes nearest to `taken`. Only texts at the end of a shard's quota differ from `take`."""
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+
+
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     shared_dir(spark)
