@@ -16,15 +16,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from funnelkit.llm.arrays import blocks, pair_ranks
+from funnelkit.llm.arrays import RollingHash, blocks, pair_ranks, text_bytes
 from funnelkit.llm.text import whole
 
 SPACE = "▁"
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments a task remembers before it starts anew.
 MOST_SEGMENTS = 200_000
 #: Characters indexed at once, about; from twice as many on, a segment is indexed in overlapping windows.
@@ -73,14 +73,24 @@ def occurrences(chars: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     length, depth = (wanted >= 0).sum(1), wanted.shape[1]
     order = suffix_array(chars, depth)
     padded = np.append(chars.astype(np.int64), np.full(depth, -1))
+    packed = lambda one, two, three: (one + 1) << 42 | (two + 1) << 21 | (three + 1)
+    opening = packed(padded[order], padded[order + 1], padded[order + 2])  # sorted, as the suffixes are
 
     def search(past: bool) -> np.ndarray:
-        """First suffix not below each piece, or the first beyond all that begin with it."""
-        low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(order))
-        while (open_ := np.flatnonzero(low < high)).size:
+        """First suffix not below each piece, or the first beyond all that begin with it.
+
+        A search for the first three characters leaves a short range for pieces that are longer.
+        """
+        lead = [np.where(length > k, wanted[:, k], (1 << 21) - 2 if past else -1) for k in range(3)]
+        key = packed(*lead)
+        low = np.searchsorted(opening, key, "right" if past else "left")
+        long = np.flatnonzero(length > 3)
+        high = low.copy()
+        low[long], high[long] = np.searchsorted(opening, key[long], "left"), np.searchsorted(opening, key[long], "right")
+        while (open_ := long[low[long] < high[long]]).size:
             middle = (low[open_] + high[open_]) // 2
             at, sign, tie = order[middle], np.zeros(len(open_), np.int64), np.arange(len(open_))
-            for k in range(depth):
+            for k in range(3, depth):
                 tie = tie[(sign[tie] == 0) & (length[open_[tie]] > k)]
                 if not len(tie):
                     break
@@ -186,23 +196,21 @@ class Merger:
 
 
 class Encoder:
-    """Encodes batches of texts; remembers the segments it has met."""
+    """Encodes batches of texts; remembers the segments it has met, by 64-bit hashes."""
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and which segment each is
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
-    def learn(self, segments: list[str]) -> None:
-        """Encodes new segments and keeps their ids."""
-        text = "\n".join(segments)
-        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-        sizes = np.array([len(s) for s in segments])
+    def learn(self, chars: np.ndarray, sizes: np.ndarray) -> None:
+        """Encodes new segments and keeps their ids. `chars` has their code points, with one more after each segment."""
         begins = np.cumsum(sizes + 1) - sizes - 1
+        chars = chars[:-1].astype(np.int64)
         chars[begins[1:] - 1] = 0x110000  # between segments, a character that no piece holds
         edges = all_occurrences(chars, self.pieces.points)
         merger = Merger(edges, self.pieces.scores[self.pieces.ids])
@@ -221,25 +229,51 @@ class Encoder:
         whose = np.zeros(len(starts), bool)
         whose[single] = True
         ids[np.repeat(whose, count)] = [i for x in spelled for i in x]
-        total = np.cumsum(np.bincount(owner, count, len(segments)).astype(np.int64))
-        self.known.update(zip(segments, range(len(self.known), len(self.known) + len(segments)), strict=True))
+        total = np.cumsum(np.bincount(owner, count, len(sizes)).astype(np.int64))
         self.ends = np.append(self.ends, total + len(self.ids))
         self.ids = np.append(self.ids, ids.astype(np.int32))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and the n + 1 borders between texts."""
+    def meet(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
+        """Learns the segments whose hashes are new."""
+        found = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[found] != hashes) if len(self.known) else np.arange(len(hashes))
+        names, at = np.unique(hashes[new], return_index=True)
+        if not len(names):
+            return
+        begin, size = begin[new[at]], (end - begin)[new[at]] + 1  # the byte after a segment is overwritten below
+        place = np.cumsum(size)
+        text = np.append(data, np.uint8(10))[np.arange(place[-1]) + np.repeat(begin - place + size, size)]
+        text[place - 1] = 10
+        chars = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32).copy()
+        chars[chars == 32] = ord(SPACE)
+        until = np.cumsum((text & 0xC0) != 0x80)[place - 1]
+        sizes = np.diff(until, prepend=0) - 1
+        for part in np.split(np.arange(len(names)), np.flatnonzero(np.diff(until // MOST_INDEXED)) + 1):
+            self.learn(chars[until[part[0]] - sizes[part[0]] - 1:until[part[-1]]], sizes[part])
+        known, places = np.append(self.known, names), np.append(self.places, len(self.places) + np.arange(len(names)))
+        order = np.argsort(known)
+        self.known, self.places = known[order], places[order]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and the n + 1 borders between texts. A null text is an empty one."""
         if len(self.known) > MOST_SEGMENTS:
             self.clear()
-        split = [SEGMENT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list(dict.fromkeys(s for part in split for s in part if s not in self.known))
-        until = np.cumsum([len(s) + 1 for s in new])
-        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(until // MOST_INDEXED)) + 1) if new else ():
-            self.learn(new[part[0]:part[-1] + 1])
-        code = np.fromiter((self.known[s] for part in split for s in part), np.int64)
+        plain = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+        opened = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), plain, pa.scalar("", pa.large_string())))
+        data, borders = text_bytes(opened)
+        space = data == 32
+        edge = space.copy()
+        edge[1:] &= ~space[:-1]
+        edge[borders[:-1][borders[:-1] < borders[1:]]] = True
+        begin = np.flatnonzero(edge)
+        end = np.append(begin[1:], len(data))[:len(begin)]
+        hashes = RollingHash(data).of(begin, end)
+        self.meet(data, begin, end, hashes)
+        code = self.places[np.searchsorted(self.known, hashes)]
         count = self.ends[code + 1] - self.ends[code]
         total = np.append(0, np.cumsum(count))
         ids = self.ids[np.repeat(self.ends[code] - total[:-1], count) + np.arange(total[-1])]
-        return ids, total[np.append(0, np.cumsum([len(part) for part in split], dtype=np.int64))]
+        return ids, total[np.searchsorted(begin, borders)]
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -249,8 +283,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model.value)
-        for block in blocks(batches, "text", 2 << 20):
-            ids, borders = encoder.encode([t or "" for t in block.column("text").to_pylist()])
+        for block in blocks(batches, "text"):
+            ids, borders = encoder.encode(block.column("text"))
             made = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*block.columns, made], [*block.schema.names, "pieces"])
 
@@ -264,7 +298,7 @@ def decode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = model.value.output
-        for batch in batches:
+        for batch in (whole_batch.slice(begin, 1000) for whole_batch in batches for begin in range(0, whole_batch.num_rows, 1000)):
             texts = [b"".join([output[i] for i in ids or ()]).removeprefix(b" ").decode("utf-8", "replace")
                      for ids in (x.as_py() if x.values is None else x.values.to_numpy(zero_copy_only=False).tolist() for x in batch.column("pieces"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
