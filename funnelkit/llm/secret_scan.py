@@ -1,8 +1,8 @@
 """Secret scanning over content-addressed text versions.
 
-A version is named by the digest of its text. Only pairs of digest and rule version that a
-ledger does not hold are scanned, each once however many rows share the text; the findings
-then join back to all rows.
+A version is named by the digest of its text. Only pairs of digest and rule version that the
+stored ledger does not hold are scanned, each once however many rows share the text; the
+findings then join back to all rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.llm.digest_store import DigestStore, digest, results
 from funnelkit.llm.text import once, whole
+from funnelkit.sources.storage import job_dir
 
 RULES_VERSION = "2"
 #: What may stand around the lines of a key: white space, also as escapes, quotes and marks of quoting or comments.
@@ -50,24 +52,23 @@ def spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda x: x["out"])).otherwise(F.array().cast(SPAN))
 
 
-def scan(docs: DataFrame, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Findings for every row of `docs` (text), and the ledger rows that this scan adds.
+def ledger(spark: SparkSession, folder: str) -> DigestStore:
+    """The stored ledger of the texts of one input folder."""
+    return DigestStore(spark, job_dir(spark, "secret_ledger", folder), f"findings {SPAN}")
 
-    The first result is `docs` with `blob` (text digest) and `findings`, spans ordered by start and
-    kind. Ledger rows are blob, rules and findings; pass the stored ones to skip what is known, and
-    append the second result to them. A null text is empty; rows with equal texts get equal findings.
+
+def scan(docs: DataFrame, known: DigestStore | None = None) -> DataFrame:
+    """`docs` (text) with `blob` (text digest) and `findings`, spans ordered by start and kind.
+
+    With a ledger, only texts that it lacks for these rules are scanned, and it takes in what they hold. A
+    null text is empty; rows with equal texts get equal findings. Columns of the two names are replaced.
     """
-    named = docs.drop("blob", "findings").withColumn("blob", F.unhex(F.sha2(whole(), 256)))
-    new = named.select("blob", whole().alias("text"))
-    if ledger is not None:
-        known = ledger.where(F.col("rules") == RULES_VERSION).select("blob", "findings").dropDuplicates(["blob"])
-        new = new.join(known, "blob", "left_anti")
-    new = new.dropDuplicates(["blob"])
     every = F.sort_array(F.concat(*(spans(F.col("text"), kind) for kind in RULES)))
-    added = new.select("blob", F.lit(RULES_VERSION).alias("rules"), once(every).alias("findings"))
-    found = added.select("blob", "findings") if ledger is None else added.select("blob", "findings").unionByName(known)
-    return named.join(found, "blob", "left").withColumn(
-        "findings", F.coalesce("findings", F.array().cast(SPAN))), added
+    named = docs.drop("blob", "findings").withColumn("blob", digest())
+    found = results(named.select(F.col("blob").alias("digest"), whole().alias("text")),
+                    lambda texts: texts.select("digest", once(every).alias("findings")), RULES_VERSION, known)
+    held = found.where(F.size("findings") > 0).withColumnRenamed("digest", "blob")
+    return named.join(held, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(SPAN)))
 
 
 def listed(findings: Column) -> Column:
@@ -89,8 +90,11 @@ def masked(text: Column, findings: Column) -> Column:
 
 
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts by kind, all spans, and a digest of those of the three basic kinds."""
-    found, _ = scan(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    """Secrets in every document: counts by kind, all spans, and a digest of those of the three basic kinds.
+
+    Texts that an earlier run over this folder scanned by the same rules are not scanned again.
+    """
+    found = scan(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), ledger(spark, folder))
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     basic = F.filter("findings", lambda x: x["kind"].isin(*BASE))
     return found.select("doc_id", *map(count, BASE), F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))

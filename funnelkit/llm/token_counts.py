@@ -1,8 +1,8 @@
 """Token counts with a cache keyed by content and tokenizer.
 
 The digest of a text and the digest of the tokenizer file name a count. Texts are joined to the
-stored counts by digest; only distinct texts that have none are encoded, and those counts are
-what a caller appends to the store.
+stored counts by digest; only distinct texts that have none are encoded, and their counts are
+added to the store.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import blocks
+from funnelkit.llm.digest_store import DigestStore, digest, results
 from funnelkit.llm.text import whole
+from funnelkit.sources.storage import job_dir
 
 
 class Tokenizer:
@@ -42,33 +44,36 @@ class Tokenizer:
         return lambda texts: [len(x.ids) for x in fast.encode_batch(texts, add_special_tokens=False)]
 
 
-def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """`docs` with n_tokens of `text`, and the new rows for the cache.
+def cache(spark: SparkSession, folder: str) -> DigestStore:
+    """The stored counts of the texts of one input folder."""
+    return DigestStore(spark, job_dir(spark, "token_counts", folder), "n_tokens long")
 
-    Cache rows are content (digest), tokenizer (digest) and n_tokens; repeated cache rows do no harm.
+
+def count_tokens(docs: DataFrame, tokenizer: Tokenizer, known: DigestStore | None = None) -> DataFrame:
+    """`docs` with n_tokens of `text`, which replaces a column of that name.
+
+    With a cache, only texts that it lacks for this tokenizer are encoded, and it takes in their counts.
     A null text is an empty one. Rows with equal texts share one count.
     """
-    named = docs.drop("n_tokens").withColumn("content", F.unhex(F.sha2(whole(), 256)))
-    missing = named.select("content", whole().alias("text"))
-    if cache is not None:
-        known = cache.where(F.col("tokenizer") == tokenizer.version).select("content", "n_tokens").dropDuplicates(["content"])
-        missing = missing.join(known, "content", "left_anti")
     model = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = model.value.counter()
         for block in blocks(batches, "text", 1 << 20):
             sizes = np.array(count(block.column("text").to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([block.column("content"), pa.array(sizes)], ["content", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([block.column("digest"), pa.array(sizes)], ["digest", "n_tokens"])
 
-    added = missing.dropDuplicates(["content"]).mapInArrow(run, "content binary, n_tokens long")
-    counts = added if cache is None else added.unionByName(known)
-    return named.join(counts, "content").drop("content"), added.select("content", F.lit(tokenizer.version).alias("tokenizer"), "n_tokens")
+    counts = results(docs.select(digest().alias("digest"), whole().alias("text")),
+                     lambda texts: texts.mapInArrow(run, "digest binary, n_tokens long"), tokenizer.version, known)
+    named = docs.drop("n_tokens").withColumn("_digest", digest())
+    return named.join(counts.withColumnRenamed("digest", "_digest"), "_digest").drop("_digest")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 4096) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens."""
+    """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens.
+
+    Texts that an earlier run over this folder counted with the same tokenizer are not encoded again.
+    """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", F.octet_length(whole()).cast("long").alias("n_bytes"))
-    counted, _ = count_tokens(docs, Tokenizer(path))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return count_tokens(docs, Tokenizer(path), cache(spark, folder)).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
