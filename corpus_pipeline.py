@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each secret replaced by its kind in square brackets."""
-    found, _ = secret_scan.scan(packed(docs, "text"))
+    found = secret_scan.scan(packed(docs, "text"))
     return unpacked(found.withColumn("text", secret_scan.masked(F.col("text"), F.col("findings"))), docs, "text")
 
 
