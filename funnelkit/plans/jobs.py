@@ -17,6 +17,7 @@ from funnelkit.functions.clock import ReportClock, as_date, as_timestamp, ntz_li
 from funnelkit.operators import approx, audits, history, merge
 from funnelkit.operators import orders as order_ops
 from funnelkit.operators.conform import conformed_orders, report_restatement
+from funnelkit.operators.cube import funnel_cube
 from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
 )
@@ -28,7 +29,7 @@ from funnelkit.plans.checks import consistency_checks
 from funnelkit.plans.kept_counts import KEPT_COUNTS, refresh
 from funnelkit.plans.reports import (
     area_report, attainment_history, branch_report, day_levels, event_date_range, latest_event_day, levels_by_day,
-    month_to_date, multi_region_area_reports, report_backfill, roster_and_daily_aggregate, scorecard_history,
+    month_to_date, multi_region_area_reports, report_backfill, roster_and_daily_aggregate, scorecard_history, standings,
 )
 from funnelkit.sources import sinks
 from funnelkit.sources.parts import PartTable
@@ -457,6 +458,20 @@ def month_to_date_attainment_job(spark: SparkSession, root: str, first=None, las
     return month_to_date(levels).where(F.col("report_date").between(F.lit(first), F.lit(last)))
 
 
+def standings_history_job(spark: SparkSession, root: str, first=None, last=None,
+                          spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each day's standings of branches and areas on core and on all products, and the places gained since the day before."""
+    t = Tables(spark, root)
+    first, last = _range(t, first, last)
+    gated = attainment_history(t.orders, t.territory, t.targets, first - dt.timedelta(days=1), last, spec)
+    return standings(gated).where(F.col("report_date") >= F.lit(first))
+
+
+def funnel_cube_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Monthly milestone counts at every territory level, split in every way by product class, channel and segment."""
+    return funnel_cube(Tables(spark, root).orders, spec)
+
+
 def order_backlog_history_job(spark: SparkSession, root: str, first=None, last=None,
                               spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Orders open at the end of every day by branch and stage, and how long they had waited."""

@@ -197,6 +197,24 @@ def month_to_date(levels: DataFrame) -> DataFrame:
         F.when(left > 0, F.greatest(F.col("month_target") - F.col("mtd_actual"), F.lit(0.0)) / left).alias("needed_per_day"))
 
 
+def standings(gated: DataFrame) -> DataFrame:
+    """Every day's places of branches and areas per milestone, by attainment on core or on all products.
+
+    Equal attainment on IO is ordered by that on PS, and then by report order. `moved` is how many places a
+    name gained since the day before, NULL on the first day of `gated`.
+    """
+    pct = lambda m, suffix: attainment(F.col(f"{m}{suffix}"), F.col(f"target_{m}"))
+    measures = F.array(*[
+        F.struct(F.lit(m).alias("milestone"), F.lit(kind).alias("numerator"), F.col(f"target_{m}").alias("target"), F.col(f"{m}{suffix}").alias("actual"),
+                 pct(m, suffix).alias("pct"), (pct("ps", suffix) if m == "io" else F.lit(0.0)).alias("tie"))
+        for m in MILESTONES for kind, suffix in (("core", "_core"), ("all", ""))])
+    board = ["level", "milestone", "numerator"]
+    place = Window.partitionBy("report_date", *board).orderBy(F.desc("pct"), F.desc("tie"), "row_no")
+    before = F.lag("position").over(Window.partitionBy("name", *board).orderBy("report_date"))
+    return (gated.select("report_date", "level", "name", "row_no", F.inline(measures)).withColumn("position", F.row_number().over(place))
+            .select("report_date", "level", "name", "milestone", "numerator", "target", "actual", "pct", "position", (before - F.col("position")).alias("moved")))
+
+
 def report_backfill(orders: DataFrame, dim: DataFrame, targets: DataFrame, first, last,
                     spec: ReportSpec = DEFAULT_SPEC, aggregate: DataFrame | None = None) -> DataFrame:
     """The area report of every day in [first, last], each with its own period and day type.
