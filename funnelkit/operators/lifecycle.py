@@ -85,3 +85,32 @@ def stalled_orders(events: DataFrame, spec, wait_days: int = 7) -> DataFrame:
     found = orders.where("entry IS NOT NULL").select(
         "order_id", "entry.sto_co", "entry.branch", F.col("entry.event_ts").alias("io_ts"), deadline.alias("deadline"), "ps_ts")
     return found.where((F.col("deadline") <= events.select(F.max("event_ts")).scalar()) & (F.col("ps_ts").isNull() | (F.col("ps_ts") > F.col("deadline"))))
+
+
+def fallout_recovery(orders: DataFrame, spec) -> DataFrame:
+    """Orders that fell out, and how many of their services were ordered again and provisioned, by branch and reason.
+
+    All times of a service are walked once from latest to earliest: the entries and provisionings passed
+    before a fallout are those after it. No order is paired with another, however many a service has.
+    """
+    scope = scope_filter(orders, spec.scope_regions, spec.order_type).dropDuplicates(["order_id"])
+    fell = F.col("fallout_ts").isNotNull() & F.col("ps_ts").isNull()
+    none = F.lit(None).cast("timestamp_ntz")
+    point = lambda when, at, fallout, entry, ps: F.when(when, F.struct(
+        at.alias("at"), F.lit(fallout).alias("fallout"), F.lit(entry).alias("entry"), ps.alias("ps")))
+    points = F.array_compact(F.array(
+        point(fell, F.col("fallout_ts"), 1, 0, none),
+        point(F.col("io_ts").isNotNull(), F.col("io_ts"), 0, 1, none),
+        # a retry is entered and provisioned after the fallout, in whatever order its two times stand
+        point(F.col("io_ts").isNotNull() & F.col("ps_ts").isNotNull(), F.least("io_ts", "ps_ts"), 0, 0, F.col("ps_ts"))))
+    # an order without a service has no retries, and stands alone
+    alone = F.when(F.col("service_id").isNull(), F.col("order_id"))
+    keys = ["branch", "fallout_category", "fallout_reason"]
+    walk = Window.partitionBy("service_id", "_alone").orderBy(F.desc("at"), F.desc("fallout")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.when(F.col("io_ts") > F.col("fallout_ts"), 1).otherwise(0)
+    seen = (scope.select("service_id", alone.alias("_alone"), *keys, "fallout_ts", own.alias("_own"), F.inline(points))
+            .withColumns({"_entries": F.sum("entry").over(walk), "_ps": F.min("ps").over(walk)}).where("fallout = 1"))
+    hours = F.expr("timestampdiff(MICROSECOND, fallout_ts, _ps)") / HOUR_US
+    return seen.groupBy(*keys).agg(
+        F.count("*").alias("fallen_out"), F.count(F.when(F.col("_entries") > F.col("_own"), 1)).alias("retried"),
+        F.count("_ps").alias("recovered"), F.avg(hours).alias("mean_recovery_hours"))

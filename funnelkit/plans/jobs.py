@@ -22,7 +22,7 @@ from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
 )
 from funnelkit.operators.levels import headline_metrics, region_total, target_gate
-from funnelkit.operators.lifecycle import order_backlog_history, order_cohort_conversion
+from funnelkit.operators.lifecycle import fallout_recovery, order_backlog_history, order_cohort_conversion
 from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks
@@ -484,6 +484,11 @@ def order_cohort_conversion_job(spark: SparkSession, root: str, spec: ReportSpec
     return order_cohort_conversion(Tables(spark, root).orders, spec)
 
 
+def fallout_recovery_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """How many orders that fell out were ordered again and got service after all, by branch and reason."""
+    return fallout_recovery(Tables(spark, root).orders, spec)
+
+
 def conformed_orders_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Orders with keys in one spelling and territory from the dimension, stored as a table that each run replaces."""
     t = Tables(spark, root)
