@@ -21,8 +21,11 @@ from funnelkit.operators.cube import funnel_cube
 from funnelkit.operators.funnel import (
     dimension_sites, idle_sites, milestone_counts, scope_filter, site_counts_zero_filled,
 )
+from funnelkit.operators.households import household_links
 from funnelkit.operators.levels import headline_metrics, region_total, target_gate
 from funnelkit.operators.lifecycle import fallout_recovery, order_backlog_history, order_cohort_conversion
+from funnelkit.operators.states import STORED_STATES, distinct_states, new_states, order_states, with_periods
+from funnelkit.operators.target_proposal import target_proposal
 from funnelkit.operators.targets import site_target_lookup
 from funnelkit.plans import board
 from funnelkit.plans.checks import consistency_checks
@@ -32,6 +35,7 @@ from funnelkit.plans.reports import (
     month_to_date, multi_region_area_reports, report_backfill, roster_and_daily_aggregate, scorecard_history, standings,
 )
 from funnelkit.sources import sinks
+from funnelkit.sources.layers import LayeredTable
 from funnelkit.sources.parts import PartTable
 from funnelkit.sources.storage import job_dir, shared_dir
 from funnelkit.sources.tables import ORDER_DETAIL, Tables, check_schema, table_path
@@ -252,6 +256,16 @@ def order_changes_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return merge.order_changes_merge(t.orders, _applied_changes(spark, root, t.changes))
 
 
+def order_state_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each order has had and the time it held. States are stored; a run adds those that are new."""
+    t = Tables(spark, root)
+    stored = LayeredTable(spark, job_dir(spark, "order_states", root), STORED_STATES, distinct_states)
+    new = new_states(stored.read(), order_states(t.orders, t.changes)).checkpoint()
+    if not new.isEmpty():
+        stored.add(new, time.time_ns())
+    return with_periods(stored.read())
+
+
 def territory_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the dimension with conflict flags; conflicting sites also go to a side table."""
     t = Tables(spark, root)
@@ -392,6 +406,7 @@ def scheduled_report_run_job(spark: SparkSession, root: str, as_of=None, spec: R
 MODEL_TRAIN_BEFORE = dt.date(2024, 6, 1)
 MODEL_SCORE_TO = dt.date(2024, 6, 23)
 FORECAST_CUTOFF = dt.date(2024, 6, 17)
+PROPOSED_MONTH = dt.date(2024, 6, 1)
 
 
 def order_chain_roots_job(spark: SparkSession, root: str) -> DataFrame:
@@ -400,6 +415,11 @@ def order_chain_roots_job(spark: SparkSession, root: str) -> DataFrame:
     return order_chain_roots(Tables(spark, root).orders)
 
 
+def household_links_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's household: orders connected by service, phone, device or order chain."""
+    return household_links(Tables(spark, root).orders)
+
+
 def ps_completion_model_job(spark: SparkSession, root: str, train_before=MODEL_TRAIN_BEFORE,
                             score_to=MODEL_SCORE_TO, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Scores recent new-sales orders with the chance of reaching PS within 7 days of IO."""
@@ -415,6 +435,12 @@ def io_day_forecast_job(spark: SparkSession, root: str, cutoff=FORECAST_CUTOFF,
     return io_day_forecast(Tables(spark, root).orders, spec, as_date(cutoff))
 
 
+def target_proposal_job(spark: SparkSession, root: str, month=PROPOSED_MONTH, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Daily targets of a month for every site and day type, proposed from the orders before it."""
+    t = Tables(spark, root)
+    return target_proposal(t.orders, t.territory, as_date(month), spec)
+
+
 def day_end_projection_job(spark: SparkSession, root: str, first=FORECAST_CUTOFF, last=dt.date(2024, 6, 30),
                            spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """At each hourly run, every branch's orders so far and how many the day will end with."""
@@ -500,3 +526,15 @@ def report_restatement_job(spark: SparkSession, root: str, spec: ReportSpec = DE
     """Area figures of past days that change once the change feed is merged, and by how much."""
     t = Tables(spark, root)
     return report_restatement(merge.snapshot_state(t.orders), order_changes_merge_job(spark, root), spec)
+
+
+def nightly_refresh_job(spark: SparkSession, root: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge the change feed, rebuild and check every day's reports, and republish the days that changed."""
+    from funnelkit.plans.nightly import check_days, publish_days, refreshed_reports
+    t = Tables(spark, root)
+    shared_dir(spark)
+    merged = order_changes_merge_job(spark, root)
+    before, after = (roster_and_daily_aggregate(orders, spec).checkpoint() for orders in (merge.snapshot_state(t.orders), merged))
+    reports = refreshed_reports(before, after, t.territory, t.targets, spec).checkpoint()
+    check_days(reports, after, merged, spec)
+    return publish_days(reports, job_dir(spark, "nightly_refresh", root, spec=spec))
