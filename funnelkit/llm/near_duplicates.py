@@ -33,6 +33,8 @@ MOST_NEEDED = 8
 SMALL_PAIRS = 500_000
 #: Pairs of one text that one task compares, about.
 PARTNERS = 1000
+#: Texts under one n-gram that a task pairs with as many others; more are split into parts, and each two parts meet in a task.
+MOST_TOGETHER = 5000
 
 
 def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -125,7 +127,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], leaders: bool, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts under one n-gram, from rows sorted by n-gram and group: with the first text, or between groups.
+    """Pairs of texts under one n-gram, from rows sorted by n-gram, parts and group: with the first text, or between groups.
 
     A pair must still be able to share enough from this n-gram on, given both sizes and places. So a
     text full of n-grams of its own, which stand first, meets nobody.
@@ -135,17 +137,20 @@ def _pairs(batches: Iterator[pa.RecordBatch], leaders: bool, percent: int) -> It
         n = rows["n"]
         share = -(-percent * (n[a] + n[b]) // (100 + percent))
         near = np.minimum(n[a] - rows["place"][a], n[b] - rows["place"][b]) > share - need
+        if not leaders:  # two parts that meet do not pair their own texts again
+            near &= (rows["one"][a] == rows["other"][a]) | (rows["part"][a] != rows["part"][b])
         x, y = rows["text_id"][a[near]], rows["text_id"][b[near]]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(need[near])], ["a", "b", "need"])
 
-    names = ["gram", "group", "text_id", "matches", "n", "place"]
+    keys = ["gram"] if leaders else ["gram", "one", "other"]
+    names = [*keys, *([] if leaders else ["part"]), "group", "text_id", "matches", "n", "place"]
     held = None
     for batch in batches:
         rows = {k: batch.column(k).to_numpy() for k in names}
         if held is not None:
             rows = {k: np.append(held[k], rows[k]) for k in names}
         gram = rows["gram"]
-        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
+        first = np.flatnonzero(np.append(True, np.any([rows[k][1:] != rows[k][:-1] for k in keys], axis=0))[:len(gram)])
         size = np.diff(np.append(first, len(gram)))
         if leaders:
             lead = np.repeat(first, size)
@@ -171,6 +176,21 @@ def _between(begin: int, n: int, rows: dict, emit) -> Iterator[pa.RecordBatch]:
             yield emit(begin + np.repeat(part, count[part]), begin + later, rows)
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Rows of each n-gram for pairing in Spark partitions of bounded size: `part` is a row's own, `one` and `other` those that meet.
+
+    An n-gram of up to MOST_TOGETHER texts has one part, which meets itself.
+    """
+    busy = rows.groupBy("gram").count().where(F.col("count") > MOST_TOGETHER).select(
+        "gram", F.ceil(F.col("count") / MOST_TOGETHER).cast("int").alias("parts")).checkpoint()
+    dealt = rows.join(F.broadcast(busy) if busy.count() <= SMALL_PAIRS else busy, "gram", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts").cast("int"))
+    meets = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    keys = ["gram", "one", "other"]
+    return (meets.withColumns({"one": F.least("part", "with"), "other": F.greatest("part", "with")})
+            .repartition(*keys).sortWithinPartitions(*keys, "group", "text_id").select(*keys, "part", "group", "text_id", "matches", "n", "place"))
+
+
 def _similar(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,7 +273,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_
     first = verified(texts, candidates(shared, True), size, percent)
     groups = components(first)
     known = shared.drop("group").join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-    second = verified(texts, candidates(by_gram(known), False), size, percent)
+    second = verified(texts, candidates(in_parts(known), False), size, percent)
     groups = components(first.unionByName(second))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,3 +60,25 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     got = nd.group_near_duplicates(docs).collect()
     assert sorted(((r.doc_id, r.component_id, r.leads) for r in got), key=str) == [(7, 7, True), (7, 7, True), (None, 7, False), (None, None, True)]
     assert nd.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_frequent_ngrams_in_parts(spark, monkeypatch):
+    """Texts from one template, most of them just below the threshold, with few texts allowed together."""
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for k in range(300):
+        near = list(base)
+        own = k - (k % 10 == 9)  # one in ten is closer to the text before it
+        near[10 + 7 * own % 80] = f"x{own}"
+        near[5] = f"y{k}"
+        texts.append(" ".join(near))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(brute(rows, 5, 85))
+    assert len({r[2] for r in expected}) == 270
+    tried, verified = [], nd.verified
+    monkeypatch.setattr(nd, "verified", lambda texts, pairs, *rest: tried.append({tuple(r) for r in pairs.collect()}) or verified(texts, pairs, *rest))
+    for together in (5000, 40):
+        monkeypatch.setattr(nd, "MOST_TOGETHER", together)
+        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in nd.group_near_duplicates(docs, 5, 85).collect()) == expected
+    assert tried[1] == tried[3]
