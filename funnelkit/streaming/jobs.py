@@ -59,10 +59,13 @@ def _live_days(spark: SparkSession, root: str, outputs: dict[str, Callable[[Data
     def refresh(session: SparkSession, paths: dict[str, str]) -> None:
         counts = pipelines.live_counts(session, paths).read().checkpoint()
         sources = day_sources(session, root, counts)
+        levels: dict[frozenset[str], DataFrame] = {}  # outputs that lack the same days share their levels
         for name, build in outputs.items():
             stored = table(session, paths, name)
-            stale = stored.stale(sources)
-            stored.update(sources, build(live_levels(session, root, counts, stale, spec)) if stale else None)
+            stale = frozenset(stored.stale(sources))
+            if stale and stale not in levels:
+                levels[stale] = live_levels(session, root, counts, stale, spec).checkpoint()
+            stored.update(sources, build(levels[stale]) if stale else None)
 
     paths = pipelines.run_live_counts(spark, root, spec, refresh=refresh)
     return {name: table(spark, paths, name).read() for name in outputs}

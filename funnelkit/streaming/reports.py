@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def day_sources(spark: SparkSession, root: str, counts: DataFrame) -> dict[str,
     return {day.isoformat(): f"{own} {shared}" for day, own in days}
 
 
-def live_levels(spark: SparkSession, root: str, counts: DataFrame, days: set[str], spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+def live_levels(spark: SparkSession, root: str, counts: DataFrame, days: Set[str], spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Gated area and branch rows of the given days, from live counts of all days."""
     wanted = [dt.date.fromisoformat(d) for d in sorted(days)]
     first, last = (wanted[0], wanted[-1]) if wanted else (NO_DAY, NO_DAY)

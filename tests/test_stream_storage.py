@@ -33,3 +33,10 @@ def test_scorecard_stream_stores_each_day_in_one_file(spark, tables):
     cells = jobs.live_scorecard_job(spark, tables)
     assert cells.select("report_date").distinct().count() == DAYS
     assert files(spark, pipelines.live_paths(spark, tables)["events"]) == DAYS + 1
+
+
+def test_boards_and_digests_share_their_levels(spark, tables, monkeypatch):
+    built, levels = [], jobs.live_levels
+    monkeypatch.setattr(jobs, "live_levels", lambda session, root, counts, days, spec: built.append(len(days)) or levels(session, root, counts, days, spec))
+    assert jobs.live_leaderboards_job(spark, tables).count() == DAYS * 4
+    assert [n for n in built if n] == [DAYS]
