@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from funnelkit.sources.tables import ORDER_MILESTONES
+from funnelkit.streaming import events as ev_ops
 from funnelkit.streaming import jobs, pipelines
 
 DAYS = 4
@@ -40,3 +41,10 @@ def test_boards_and_digests_share_their_levels(spark, tables, monkeypatch):
     monkeypatch.setattr(jobs, "live_levels", lambda session, root, counts, days, spec: built.append(len(days)) or levels(session, root, counts, days, spec))
     assert jobs.live_leaderboards_job(spark, tables).count() == DAYS * 4
     assert [n for n in built if n] == [DAYS]
+
+
+def test_late_events_are_found_from_stored_arrivals(spark, tables, monkeypatch):
+    read, mark = [], ev_ops.mark_late
+    monkeypatch.setattr(ev_ops, "mark_late", lambda events, *rest: read.append(len(events.inputFiles())) or mark(events, *rest))
+    assert jobs.late_event_audit_job(spark, tables).count() == 0
+    assert len(read) == 1 and read[0] > 0
