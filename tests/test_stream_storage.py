@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from funnelkit.sources.tables import ORDER_MILESTONES
+from funnelkit.spec import DEFAULT_SPEC
 from funnelkit.streaming import events as ev_ops
 from funnelkit.streaming import jobs, pipelines
 
@@ -48,3 +49,9 @@ def test_late_events_are_found_from_stored_arrivals(spark, tables, monkeypatch):
     monkeypatch.setattr(ev_ops, "mark_late", lambda events, *rest: read.append(len(events.inputFiles())) or mark(events, *rest))
     assert jobs.late_event_audit_job(spark, tables).count() == 0
     assert len(read) == 1 and read[0] > 0
+
+
+def test_closed_days_are_stored_in_one_file_each(spark, tables):
+    closed = jobs.day_closing_job(spark, tables)
+    assert {(r["report_date"].day, r["sto_co"], r["io"]) for r in closed.collect()} == {(3 + d, s, 30) for d in range(DAYS) for s in ("S0", "S1")}
+    assert files(spark, pipelines.closing_paths(spark, tables, DEFAULT_SPEC)["closed"]) == DAYS
