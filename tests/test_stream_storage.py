@@ -55,3 +55,9 @@ def test_closed_days_are_stored_in_one_file_each(spark, tables):
     closed = jobs.day_closing_job(spark, tables)
     assert {(r["report_date"].day, r["sto_co"], r["io"]) for r in closed.collect()} == {(3 + d, s, 30) for d in range(DAYS) for s in ("S0", "S1")}
     assert files(spark, pipelines.closing_paths(spark, tables, DEFAULT_SPEC)["closed"]) == DAYS
+
+
+def test_alerts_read_one_file_a_day(spark, tables):
+    alerts = jobs.stalled_order_alerts_job(spark, tables)
+    assert {r["order_id"] for r in alerts.collect()} == set(range(1, 60 * DAYS))
+    assert files(spark, pipelines.live_paths(spark, tables)["events"]) == DAYS + 1
